@@ -28,15 +28,11 @@ def latest_complete_week(ctx: Context, since: str = releases.BACKFILL_SINCE) ->
     return (first_end + dt.timedelta(days=7 * weeks - 7)).isoformat()
 
 
-def releases_in_window(spark: SparkSession, data_dir: str, start: str | None = None,
-                       end: str | None = None) -> DataFrame:
-    """Albums released in [start, end); by default the latest complete week."""
-    ctx = Context(spark, data_dir)
-    if start is None:
-        start = latest_complete_week(ctx)
-    if end is None:
-        end = releases.week_bounds(start)[1]
-    return releases.releases_in_window(ctx.album_rows, start, end)
+def releases_in_window(spark: SparkSession, data_dir: str, start: str = releases.BACKFILL_SINCE,
+                       end: str = "9999-12-31") -> DataFrame:
+    """Albums released in [start, end); by default every album released
+    since the first weekly run."""
+    return releases.releases_in_window(Context(spark, data_dir).album_rows, start, end)
 
 
 def release_tracks(spark: SparkSession, data_dir: str, start: str = releases.BACKFILL_SINCE,
