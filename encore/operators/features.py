@@ -114,10 +114,20 @@ def build_features(songs: DataFrame, artists: DataFrame, genre_labels: DataFrame
                    plays: DataFrame, members: Sequence[str]) -> DataFrame:
     """The per-song feature table of a group: every catalog song with genre,
     skip and daypart ratios over the members' plays and each member's
-    affinity for its artist."""
-    group = member_plays(plays, members)
-    stats = with_ratios(play_counts(group, ["song_id"])).select("song_id", *RATIO_COLUMNS)
-    affinity = listener_artist_affinity(listener_artist_plays(group, songs), listener_play_totals(group))
+    affinity for its artist.
+
+    The members' plays are aggregated once to (listener, song) counts; song
+    ratios, per-artist plays and per-listener totals all derive from that one
+    aggregate, whose shuffle Spark computes once and reuses.
+    """
+    counts = play_counts(member_plays(plays, members), ["listener", "song_id"])
+    count_cols = ["plays", "skipped_plays", "morning_plays", "afternoon_plays", "night_plays"]
+    stats = with_ratios(counts.groupBy("song_id").agg(*[F.sum(c).alias(c) for c in count_cols])) \
+        .select("song_id", *RATIO_COLUMNS)
+    artist_plays = (counts.join(songs.select("song_id", "artist_id"), "song_id")
+                    .groupBy("listener", "artist_id").agg(F.sum("plays").alias("plays")))
+    totals = counts.groupBy("listener").agg(F.sum("plays").alias("plays"))
+    affinity = listener_artist_affinity(artist_plays, totals)
     wide = group_affinity_wide(affinity, members).where(F.col("artist_id").isNotNull())
     # The genre label table is fixed at a handful of rows.
     labels = F.broadcast(genre_labels.select("genre_id", "genre_name"))

@@ -39,7 +39,10 @@ def clean_history(raw: DataFrame) -> DataFrame:
     'spotify:track:', played_at the parsed UTC time (bad text fails the job);
     names are copied unchanged and a NULL skipped stays NULL.
     """
-    kept = raw.where(drop_reason(F.col("source_path"), F.col("spotify_track_uri")) == "kept")
+    parts, file_name = _path_parts(F.col("source_path"))
+    # A conjunction, so the NOT NULL test on the URI reaches the Parquet scan.
+    kept = raw.where((F.size(parts) == 2) & file_name.contains("audio") & file_name.endswith(".json")
+                     & F.col("spotify_track_uri").isNotNull())
     folder = F.split(F.col("source_path"), "/", -1).getItem(0)
     return kept.select(
         parse_play_time(F.col("ts")).alias("played_at"),

@@ -51,7 +51,7 @@ class Context:
 
     @cached_property
     def heard(self) -> DataFrame:
-        return history.heard_songs(self.clean)
+        return self._stored(history.heard_songs(self.clean), "heard_songs")
 
     @cached_property
     def artist_list(self) -> DataFrame:
