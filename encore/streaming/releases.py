@@ -43,7 +43,8 @@ def touched_albums(batch: DataFrame) -> DataFrame:
     """Album ids named by a batch: items of its listings and keys of its
     track listings."""
     listings, tracks = _split(batch)
-    listed = usable(listings).select(F.explode(field(F.col("doc"), "$.items.id", "ARRAY<STRING>")).alias("album_id"))
+    items = field(F.col("doc"), "$.items", "ARRAY<STRUCT<id: STRING>>")
+    listed = usable(listings).select(F.explode(items.getField("id")).alias("album_id"))
     return listed.unionByName(tracks.select("album_id")).where(F.col("album_id").isNotNull()).distinct()
 
 
