@@ -38,3 +38,12 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
+
+
+def bulk_load_csv(spark: SparkSession, csv_path: str, table_path: str, schema: str) -> DataFrame:
+    """Append headed, optionally quoted CSV files to the Parquet table at
+    ``table_path``, columns taken by position under the declared ``schema``.
+    Returns the rows loaded."""
+    rows = read_csv(spark, csv_path, schema)
+    rows.write.mode("append").parquet(table_path)
+    return rows

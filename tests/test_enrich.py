@@ -29,7 +29,9 @@ def test_lexical_label(spark):
 
 
 def test_tag_artists_latest_usable_lookup(spark):
-    body = lambda names: json.dumps({"toptags": {"tag": [{"name": n, "count": 1} for n in names]}})
+    def body(names):
+        return json.dumps({"toptags": {"tag": [{"name": n, "count": 1} for n in names]}})
+
     responses = spark.createDataFrame([
         ("Ann", 200, ts("2025-01-01", 0), body(["old"])),
         ("Ann", 200, ts("2025-01-02", 0), body(["Rock", "", "pop"])),

@@ -24,3 +24,12 @@ def test_id_lists_round_trip_and_missing_folder(spark, scratch):
     write_id_lists(queue, f"{scratch}/queue")
     assert rows_of(read_id_lists(spark, f"{scratch}/queue")) == rows_of(queue)
     assert read_id_lists(spark, f"{scratch}/no-ledger-yet").count() == 0
+
+
+def test_bulk_load_appends(spark, scratch):
+    from encore.sources.csv_io import bulk_load_csv
+    df = spark.createDataFrame([("a", "x", None, "al")], HEARD_SONGS)
+    write_csv(df, f"{scratch}/in")
+    bulk_load_csv(spark, f"{scratch}/in", f"{scratch}/table", HEARD_SONGS)
+    bulk_load_csv(spark, f"{scratch}/in", f"{scratch}/table", HEARD_SONGS)
+    assert spark.read.parquet(f"{scratch}/table").count() == 2

@@ -21,8 +21,10 @@ def test_delta_merge_publish(spark):
 
 
 def test_members_and_audit(spark):
-    page = lambda ids: json.dumps({"items": [{"added_at": "t", "track": None if i is None else {"id": i, "type": "track"}}
-                                             for i in ids], "next": None})
+    def page(ids):
+        items = [{"added_at": "t", "track": None if i is None else {"id": i, "type": "track"}} for i in ids]
+        return json.dumps({"items": items, "next": None})
+
     pages = spark.createDataFrame([("p", 0, 200, page(["a", "b", None])), ("p", 1, 200, page(["b", "c"])),
                                    ("p", 2, 500, "oops"), ("q", 0, 200, page(["z"]))],
                                   "playlist_id STRING, page INT, status INT, body STRING")

@@ -19,7 +19,10 @@ def golden(spark):
              ("a", "s4", 0, False), ("a", "s6", 9, True), ("b", "s1", 9, True), ("b", "s3", 12, False),
              ("b", "s3", 20, False), ("c", "s6", 3, False)]
     plays_df = spark.createDataFrame([(ts("2024-01-01", h), s, u, k) for u, s, h, k in plays], PLAYS)
-    song = lambda sid, artist, pop, heard: (sid, sid.upper(), artist, "alb", "al", 1000, False, pop, "2020-01-01", heard)
+
+    def song(sid, artist, pop, heard):
+        return (sid, sid.upper(), artist, "alb", "al", 1000, False, pop, "2020-01-01", heard)
+
     songs = spark.createDataFrame([song("s1", 1, 80, True), song("s2", 1, 40, True), song("s3", 2, 20, True),
                                    song("s4", 3, 60, True), song("s5", 1, None, False), song("s6", 3, 10, True)], SONGS)
     artists = spark.createDataFrame([(1, "one", 13), (2, "two", 13), (3, "three", 13)],
