@@ -22,12 +22,16 @@ JOB_CONF = {
 }
 
 
+# Session defaults: the web UI stays off (it opens a port the jobs never need).
+SESSION_CONF = {"spark.ui.enabled": "false"}
+
+
 def build_session(master: str | None = None, app_name: str = "encore", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONF, **(conf or {})}.items():
+    for key, value in {**SESSION_CONF, **JOB_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     pin_job_conf(spark)

@@ -85,3 +85,18 @@ def test_artist_albums_and_tracks(spark):
         pass
     else:
         raise AssertionError("a strict week without tracks must fail")
+
+
+def test_scheduled_weekly_job_appends_and_stores(spark, scratch, data_root):
+    from encore.plans.releases import run_weekly_release_job
+    data = os.path.join(data_root, "sf0.01")
+    ctx = Context(spark, data)
+    songs_dir, releases_dir = f"{scratch}/songs", f"{scratch}/releases"
+    ctx.base_catalog.write.parquet(songs_dir)
+    before = spark.read.parquet(songs_dir).count()
+    stored = {r.week_start: r for r in ctx.stored_releases.select("week_start").distinct().collect()}
+    week = min(stored).isoformat()
+    inserted = run_weekly_release_job(spark, data, songs_dir, releases_dir, week).count()
+    assert inserted > 0 and spark.read.parquet(songs_dir).count() == before + inserted
+    assert run_weekly_release_job(spark, data, songs_dir, releases_dir, week, strict=False).count() == 0
+    assert spark.read.parquet(f"{releases_dir}/week_start={week}").count() >= inserted

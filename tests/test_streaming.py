@@ -52,3 +52,24 @@ def test_song_stats_stream_counts_late_plays(spark, scratch, data_root):
     stream_features.stream_song_play_stats(read_folder_stream(spark, landing, plays_schema, 1), sink, cp)
     got = stream_features.read_song_play_stats(spark, sink)
     assert rows_of(got) == rows_of(features.song_play_stats(plays))
+
+
+def test_export_file_stream_quarantines_unreadable_files(spark, scratch):
+    import json
+
+    from encore.sources.streams import read_export_stream
+    # Invented export folders; one file is deliberately truncated for the test.
+    record = {"ts": "2024-05-01T10:00:00Z", "spotify_track_uri": "spotify:track:A",
+              "master_metadata_track_name": "Song", "skipped": False}
+    root = f"{scratch}/exports"
+    for rel, text in [("Export ann/a_audio_0.json", json.dumps([record, record])),
+                      ("Export ann/video_0.json", json.dumps([record])),
+                      ("Export bob/AUDIO_1.JSON", json.dumps([record])),
+                      ("Export bob/audio_2.json", json.dumps([record])[:25])]:
+        os.makedirs(os.path.dirname(f"{root}/{rel}"), exist_ok=True)
+        with open(f"{root}/{rel}", "w") as f:
+            f.write(text)
+    sink, bad, cp = f"{scratch}/sink", f"{scratch}/bad", f"{scratch}/cp"
+    stream_history.stream_clean_history(read_export_stream(spark, root, 1), sink, cp, quarantine=bad)
+    assert rows_of(stream_history.read_clean_plays(spark, sink), "listener") == [("ann",), ("ann",), ("bob",)]
+    assert rows_of(spark.read.parquet(bad), "source_path") == [("Export bob/audio_2.json",)]
