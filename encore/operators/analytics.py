@@ -67,3 +67,15 @@ def heard_unheard_by_artist(songs: DataFrame) -> DataFrame:
     heard = F.coalesce(F.col("is_listened_before"), F.lit(False))
     return songs.groupBy("artist_id").agg(F.count_if(heard).alias("heard_songs"),
                                           F.count_if(~heard).alias("unheard_songs"))
+
+
+def genre_catalog_summary(songs: DataFrame, artists: DataFrame, genre_labels: DataFrame) -> DataFrame:
+    """Per genre name (NULL when the artist has none): catalog artists,
+    songs, heard and unheard songs - the supply behind each genre choice."""
+    labels = F.broadcast(genre_labels.select("genre_id", "genre_name"))
+    heard = F.coalesce(F.col("is_listened_before"), F.lit(False))
+    return (songs.join(artists.select("artist_id", "genre_id"), "artist_id", "left")
+            .join(labels, "genre_id", "left")
+            .groupBy("genre_name")
+            .agg(F.countDistinct("artist_id").alias("artists"), F.count(F.lit(1)).alias("songs"),
+                 F.count_if(heard).alias("heard_songs"), F.count_if(~heard).alias("unheard_songs")))

@@ -63,3 +63,8 @@ def group_shared_artists(spark: SparkSession, data_dir: str, members: Sequence[s
 
 def heard_unheard_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.heard_unheard_by_artist(Context(spark, data_dir).songs)
+
+
+def genre_catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return analytics.genre_catalog_summary(ctx.songs, ctx.artists, ctx.genre_labels)
