@@ -10,38 +10,47 @@ from encore.plans.context import Context
 
 
 def tag_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listened artist with the ';'-joined tags of its latest usable tag lookup."""
     return Context(spark, data_dir).artist_tags
 
 
 def first_genre_of_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's tag string with its main genre."""
     return Context(spark, data_dir).first_genres
 
 
 def distinct_first_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct main genres, each classified once."""
     return enrich.distinct_first_genres(Context(spark, data_dir).first_genres)
 
 
 def classify_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist with the genre label predicted for its main genre."""
     return Context(spark, data_dir).classified
 
 
 def build_genre_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artists dimension: one row per normalised name with id and genre id."""
     return Context(spark, data_dir).artists
 
 
 def enrich_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track metadata of heard songs from their latest usable lookup."""
     return Context(spark, data_dir).tracks
 
 
 def resolve_song_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist id of each enriched song's artist."""
     return Context(spark, data_dir).resolved
 
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs catalog with stored weekly releases re-applied."""
     return Context(spark, data_dir).songs
 
 
 def enrichment_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup keys with no usable response, to fetch again."""
     ctx = Context(spark, data_dir)
     return enrich.enrichment_failures(ctx.table("track_responses"), ctx.table("tag_responses"),
                                       ctx.table("album_responses"), ctx.table("album_track_responses"))

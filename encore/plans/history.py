@@ -18,14 +18,17 @@ def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def play_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The play fact table: time, song, listener and skip flag of every clean play, repeats kept."""
     return Context(spark, data_dir).plays
 
 
 def heard_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per played song with name, artist and album of its earliest play."""
     return Context(spark, data_dir).heard
 
 
 def artist_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct artist names of heard songs: the names tag lookups are made for."""
     return Context(spark, data_dir).artist_list
 
 
@@ -38,14 +41,17 @@ def artist_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows per cleaning outcome, to validate an export load."""
     return history.history_quality_report(Context(spark, data_dir).table("listening_history"))
 
 
 def duplicate_play_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays recorded more than once for one listener, time and song, with copies."""
     return history.duplicate_play_report(Context(spark, data_dir).plays)
 
 
 def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist names that differ only by case or surrounding white space."""
     return history.artist_name_variants(Context(spark, data_dir).artist_list)
 
 

@@ -10,6 +10,7 @@ from encore.session import run_folder
 
 
 def playlist_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queued songs of initialised playlists not yet published."""
     ctx = Context(spark, data_dir)
     return playlists.playlist_delta(ctx.table("playlist_queue"), ctx.table("playlist_ledger"))
 
@@ -34,10 +35,12 @@ def publish_playlist(spark: SparkSession, data_dir: str, ledger_out: str | None
 
 
 def playlist_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct track ids currently listed in each playlist."""
     return playlists.playlist_members(Context(spark, data_dir).table("playlist_pages"))
 
 
 def playlist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger ids missing from each playlist, and listed ids never recorded."""
     ctx = Context(spark, data_dir)
     return playlists.playlist_audit(ctx.table("playlist_ledger"),
                                     playlists.playlist_members(ctx.table("playlist_pages")))

@@ -15,21 +15,25 @@ from encore.session import run_folder
 
 def filter_candidates(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
                       genre: str | None = DEFAULT_GENRE) -> DataFrame:
+    """Rarely skipped feature rows of the genre."""
     return recommend.filter_candidates(Context(spark, data_dir).features(members), genre)
 
 
 def score_medians(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
                   genre: str | None = DEFAULT_GENRE) -> DataFrame:
+    """Exact medians of the three listener scores over the candidates."""
     return recommend.score_medians(filter_candidates(spark, data_dir, members, genre))
 
 
 def score_medians_approx(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
                          genre: str | None = DEFAULT_GENRE) -> DataFrame:
+    """Approximate medians (rank error under 1%) of the listener scores."""
     return recommend.score_medians(filter_candidates(spark, data_dir, members, genre), approximate=True)
 
 
 def underground_candidates(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
                            genre: str | None = DEFAULT_GENRE) -> DataFrame:
+    """Filled candidates less popular than their mean popularity."""
     filled = recommend.fill_scores(filter_candidates(spark, data_dir, members, genre))
     return recommend.underground_candidates(filled)
 
@@ -37,18 +41,21 @@ def underground_candidates(spark: SparkSession, data_dir: str, members: Sequence
 def scored_songs(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
                  time_of_day: str = DEFAULT_TIME_OF_DAY, genre: str | None = DEFAULT_GENRE,
                  underground: bool = False) -> DataFrame:
+    """Heard candidates scored for a time of day."""
     return recommend.scored_songs(Context(spark, data_dir).features(members), time_of_day, genre, underground)
 
 
 def candidate_pool(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
                    time_of_day: str = DEFAULT_TIME_OF_DAY, genre: str | None = DEFAULT_GENRE,
                    underground: bool = False) -> DataFrame:
+    """The 100 best-scored songs with at most 15 per artist."""
     return recommend.candidate_pool(scored_songs(spark, data_dir, members, time_of_day, genre, underground))
 
 
 def discovery_candidates(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
                          time_of_day: str = DEFAULT_TIME_OF_DAY, genre: str | None = DEFAULT_GENRE,
                          underground: bool = False, seed=DEFAULT_SEED) -> DataFrame:
+    """Up to 1,000 unheard songs by the pool's artists, chosen by seed."""
     feats = Context(spark, data_dir).features(members)
     pool = recommend.candidate_pool(recommend.scored_songs(feats, time_of_day, genre, underground))
     return recommend.discovery_candidates(pool, feats, seed)
@@ -80,11 +87,13 @@ def export_playlist_json(spark: SparkSession, data_dir: str, members: Sequence[s
 
 
 def validate_group_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group request marked valid or with its first rejection reason."""
     ctx = Context(spark, data_dir)
     return groups.validate_group_requests(ctx.table("group_requests"), ctx.plays, ctx.genre_labels)
 
 
 def recommend_for_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The playlists of all valid group requests in one job."""
     ctx = Context(spark, data_dir)
     return groups.recommend_for_groups(ctx.table("group_requests"), ctx.plays, ctx.songs, ctx.artists,
                                        ctx.genre_labels)

@@ -14,6 +14,7 @@ from encore.session import run_folder
 
 
 def artist_album_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listed album of each followed artist's usable listings."""
     return Context(spark, data_dir).album_rows
 
 
@@ -63,14 +64,17 @@ def weekly_new_releases(spark: SparkSession, data_dir: str, week_start: str | No
 
 
 def backfill_release_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows the weekly runs since the first one insert, with their week."""
     return Context(spark, data_dir).stored_releases
 
 
 def release_week_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each followed artist's album with the Sunday of its release week."""
     return releases.release_week_assignment(Context(spark, data_dir).album_rows)
 
 
 def weekly_release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release week: artists with releases and albums released."""
     return releases.weekly_release_summary(releases.release_week_assignment(Context(spark, data_dir).album_rows))
 
 

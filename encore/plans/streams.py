@@ -15,6 +15,7 @@ from encore.streaming import releases as stream_releases
 
 
 def stream_clean_history(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Clean plays loaded incrementally from the export rows; returns the stored table."""
     pin_job_conf(spark)
     run = run_dir or run_folder(spark, "stream_clean_history")
     rows = read_table_stream(spark, data_dir, "listening_history")
@@ -28,6 +29,7 @@ def _play_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_song_play_stats(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Per-song statistics kept current by a stateful stream; returns the current table."""
     pin_job_conf(spark)
     run = run_dir or run_folder(spark, "stream_song_play_stats")
     stream_features.stream_song_play_stats(_play_stream(spark, data_dir), f"{run}/counts", f"{run}/checkpoint")
@@ -35,6 +37,7 @@ def stream_song_play_stats(spark: SparkSession, data_dir: str, run_dir: str | No
 
 
 def stream_listener_affinity(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Listener-artist affinity kept current by a stateful stream; returns the current table."""
     ctx = Context(spark, data_dir)
     run = run_dir or run_folder(spark, "stream_listener_affinity")
     stream_features.stream_listener_affinity(_play_stream(spark, data_dir), ctx.songs,
@@ -43,6 +46,7 @@ def stream_listener_affinity(spark: SparkSession, data_dir: str, run_dir: str |
 
 
 def stream_new_releases(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Release tracks inserted as listings stream in; returns the inserted rows."""
     ctx = Context(spark, data_dir)
     run = run_dir or run_folder(spark, "stream_new_releases")
     events = stream_releases.response_events(read_table_stream(spark, data_dir, "album_responses"),
