@@ -36,7 +36,7 @@ def artist_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Write the artist list as one folder per 15-name chunk and read it back."""
     out = out_dir or run_folder(spark, "artist_chunks")
     chunks = history.artist_chunks(Context(spark, data_dir).artist_list)
-    chunks.write.mode("overwrite").partitionBy("chunk_id").parquet(out)
+    chunks.write.partitionBy("chunk_id").parquet(out)
     return spark.read.parquet(out).select("artist", "chunk_id")
 
 

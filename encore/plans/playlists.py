@@ -20,7 +20,7 @@ def merge_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     ctx = Context(spark, data_dir)
     merged = playlists.merge_ledger(ctx.table("playlist_queue"), ctx.table("playlist_ledger"))
     out = out_dir or run_folder(spark, "ledger")
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -30,7 +30,7 @@ def publish_playlist(spark: SparkSession, data_dir: str, ledger_out: str | None
     ctx = Context(spark, data_dir)
     queue, ledger = ctx.table("playlist_queue"), ctx.table("playlist_ledger")
     out = ledger_out or run_folder(spark, "ledger")
-    playlists.merge_ledger(queue, ledger).write.mode("overwrite").parquet(out)
+    playlists.merge_ledger(queue, ledger).write.parquet(out)
     return playlists.publish_rows(queue, ledger)
 
 

@@ -76,7 +76,7 @@ def recommend_playlist(spark: SparkSession, data_dir: str, members: Sequence[str
     playlist = recommend.recommend_playlist(Context(spark, data_dir).features(members), time_of_day, genre,
                                             discovery, underground, seed)
     out = out_dir or run_folder(spark, "recommendations")
-    playlist.write.mode("overwrite").parquet(out)
+    playlist.write.parquet(out)
     return spark.read.parquet(out)
 
 

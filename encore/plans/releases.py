@@ -4,6 +4,7 @@ weeks, release tracks, and insertion into the catalog."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,8 +90,10 @@ def run_weekly_release_job(spark: SparkSession, data_dir: str, songs_dir: str, r
                                             ctx.table("album_track_responses"), week_start)
     if strict and tracks.isEmpty():
         raise releases.NoNewReleases(f"no release tracks for the week starting {week_start}")
-    week_dir = f"{releases_dir.rstrip('/')}/week_start={week_start}"
-    tracks.drop("track_pos").write.mode("overwrite").parquet(week_dir)
+    # Each run stores its own copy of the week's rows; rows repeated across
+    # runs are harmless, since re-applying releases inserts a song id once.
+    week_dir = f"{releases_dir.rstrip('/')}/week_start={week_start}/run={uuid.uuid4().hex}"
+    tracks.drop("track_pos").write.parquet(week_dir)
     inserted = releases.insert_new_songs(catalog, spark.read.parquet(week_dir))
     staged = run_folder(spark, "weekly_insert")
     inserted.write.parquet(staged)

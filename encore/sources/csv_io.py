@@ -24,7 +24,7 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").options(**_COMMON)
+    (df.write.options(**_COMMON)
      .option("quoteAll", "true")
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")

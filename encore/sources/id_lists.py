@@ -33,4 +33,4 @@ def write_id_lists(rows: DataFrame, root: str) -> None:
     lists = (rows.groupBy("playlist_id")
              .agg(F.sort_array(F.collect_list(F.struct("pos", "song_id"))).alias("items"))
              .select("playlist_id", F.to_json(F.col("items.song_id")).alias("value")))
-    lists.write.mode("overwrite").partitionBy("playlist_id").text(root)
+    lists.write.partitionBy("playlist_id").text(root)

@@ -21,8 +21,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a result table as Parquet, replacing whatever is at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Write a result table as Parquet to a new ``path``; an existing path is
+    an error, so a job never deletes data it did not write in this run."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -16,7 +16,11 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, replacing an earlier try of the batch."""
+    """Write one micro-batch's rows to its own folder under the job's sink.
+
+    A batch that runs again after a failure replaces the folder of its
+    earlier try, which only this job writes: that is what keeps the sink
+    free of repeats."""
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
