@@ -3,6 +3,11 @@
 A job asks for what it needs (clean plays, the catalog, the feature table of
 a group, ...) and each derived DataFrame is defined once, so a plan that uses
 the catalog twice shares one definition and Spark can reuse its exchanges.
+
+Given a ``warehouse`` written by the history load, the layer tables (plays,
+heard songs, artists, genres, releases, songs) are read from it instead of
+being rebuilt from the raw inputs: a playlist request then scans the stored
+catalog and plays only.
 """
 
 from __future__ import annotations
@@ -25,14 +30,23 @@ class Context:
     """Input tables and derived tables of ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str,
-                 make_scorer: Callable[[], Scorer] | None = None, store: bool = True):
+                 make_scorer: Callable[[], Scorer] | None = None, store: bool = True,
+                 warehouse: str | None = None):
         pin_job_conf(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.make_scorer = make_scorer
         self.store = store
+        self.warehouse = warehouse.rstrip("/") if warehouse else None
         self._features: dict[tuple[str, ...], DataFrame] = {}
 
+    def _layer(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Layer table ``name``: read from the warehouse when one is given,
+        otherwise built by ``build``."""
+        if self.warehouse:
+            return self.spark.read.parquet(f"{self.warehouse}/{name}")
+        return build()
+
     def _stored(self, df: DataFrame, name: str) -> DataFrame:
         """Layer tables are written once and read back (see ``materialize``)."""
         return materialize(df, name) if self.store else df
@@ -47,11 +61,11 @@ class Context:
 
     @cached_property
     def plays(self) -> DataFrame:
-        return history.play_facts(self.clean)
+        return self._layer("plays", lambda: history.play_facts(self.clean))
 
     @cached_property
     def heard(self) -> DataFrame:
-        return self._stored(history.heard_songs(self.clean), "heard_songs")
+        return self._layer("heard_songs", lambda: self._stored(history.heard_songs(self.clean), "heard_songs"))
 
     @cached_property
     def artist_list(self) -> DataFrame:
@@ -68,7 +82,7 @@ class Context:
 
     @cached_property
     def genre_labels(self) -> DataFrame:
-        return self.table("genre_labels")
+        return self._layer("genres", lambda: self.table("genre_labels"))
 
     @cached_property
     def label_names(self) -> list[str]:
@@ -80,8 +94,8 @@ class Context:
 
     @cached_property
     def artists(self) -> DataFrame:
-        return self._stored(enrich.build_genre_dimensions(
-            self.classified, self.table("followed_artists"), self.genre_labels), "artists")
+        return self._layer("artists", lambda: self._stored(enrich.build_genre_dimensions(
+            self.classified, self.table("followed_artists"), self.genre_labels), "artists"))
 
     # Catalog -------------------------------------------------------------
     @cached_property
@@ -95,18 +109,21 @@ class Context:
     @cached_property
     def base_catalog(self) -> DataFrame:
         """The rebuilt catalog before stored releases are re-applied."""
-        return self._stored(enrich.build_catalog(self.tracks, self.resolved, self.heard), "base_catalog")
+        return self._layer("songs_rebuilt", lambda: self._stored(
+            enrich.build_catalog(self.tracks, self.resolved, self.heard), "base_catalog"))
 
     @cached_property
     def stored_releases(self) -> DataFrame:
-        return self._stored(releases.backfill_release_weeks(
+        return self._layer("releases", lambda: self._stored(releases.backfill_release_weeks(
             self.base_catalog, self.table("followed_artists"), self.table("album_responses"),
-            self.table("album_track_responses")), "releases")
+            self.table("album_track_responses")), "releases"))
 
     @cached_property
     def songs(self) -> DataFrame:
-        added = releases.insert_new_songs(self.base_catalog, self.stored_releases)
-        return self._stored(self.base_catalog.unionByName(added.select(*self.base_catalog.columns)), "songs")
+        def build() -> DataFrame:
+            added = releases.insert_new_songs(self.base_catalog, self.stored_releases)
+            return self._stored(self.base_catalog.unionByName(added.select(*self.base_catalog.columns)), "songs")
+        return self._layer("songs", build)
 
     @cached_property
     def album_rows(self) -> DataFrame:

@@ -14,86 +14,92 @@ from encore.session import run_folder
 
 
 def filter_candidates(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
-                      genre: str | None = DEFAULT_GENRE) -> DataFrame:
+                      genre: str | None = DEFAULT_GENRE, *, warehouse: str | None = None) -> DataFrame:
     """Rarely skipped feature rows of the genre."""
-    return recommend.filter_candidates(Context(spark, data_dir).features(members), genre)
+    return recommend.filter_candidates(Context(spark, data_dir, warehouse=warehouse).features(members), genre)
 
 
 def score_medians(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
-                  genre: str | None = DEFAULT_GENRE) -> DataFrame:
+                  genre: str | None = DEFAULT_GENRE, *, warehouse: str | None = None) -> DataFrame:
     """Exact medians of the three listener scores over the candidates."""
-    return recommend.score_medians(filter_candidates(spark, data_dir, members, genre))
+    return recommend.score_medians(filter_candidates(spark, data_dir, members, genre, warehouse=warehouse))
 
 
 def score_medians_approx(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
-                         genre: str | None = DEFAULT_GENRE) -> DataFrame:
+                         genre: str | None = DEFAULT_GENRE, *, warehouse: str | None = None) -> DataFrame:
     """Approximate medians (rank error under 1%) of the listener scores."""
-    return recommend.score_medians(filter_candidates(spark, data_dir, members, genre), approximate=True)
+    candidates = filter_candidates(spark, data_dir, members, genre, warehouse=warehouse)
+    return recommend.score_medians(candidates, approximate=True)
 
 
 def underground_candidates(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
-                           genre: str | None = DEFAULT_GENRE) -> DataFrame:
+                           genre: str | None = DEFAULT_GENRE, *, warehouse: str | None = None) -> DataFrame:
     """Filled candidates less popular than their mean popularity."""
-    filled = recommend.fill_scores(filter_candidates(spark, data_dir, members, genre))
+    filled = recommend.fill_scores(filter_candidates(spark, data_dir, members, genre, warehouse=warehouse))
     return recommend.underground_candidates(filled)
 
 
 def scored_songs(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
                  time_of_day: str = DEFAULT_TIME_OF_DAY, genre: str | None = DEFAULT_GENRE,
-                 underground: bool = False) -> DataFrame:
+                 underground: bool = False, *, warehouse: str | None = None) -> DataFrame:
     """Heard candidates scored for a time of day."""
-    return recommend.scored_songs(Context(spark, data_dir).features(members), time_of_day, genre, underground)
+    feats = Context(spark, data_dir, warehouse=warehouse).features(members)
+    return recommend.scored_songs(feats, time_of_day, genre, underground)
 
 
 def candidate_pool(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
                    time_of_day: str = DEFAULT_TIME_OF_DAY, genre: str | None = DEFAULT_GENRE,
-                   underground: bool = False) -> DataFrame:
+                   underground: bool = False, *, warehouse: str | None = None) -> DataFrame:
     """The 100 best-scored songs with at most 15 per artist."""
-    return recommend.candidate_pool(scored_songs(spark, data_dir, members, time_of_day, genre, underground))
+    scored = scored_songs(spark, data_dir, members, time_of_day, genre, underground, warehouse=warehouse)
+    return recommend.candidate_pool(scored)
 
 
 def discovery_candidates(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
                          time_of_day: str = DEFAULT_TIME_OF_DAY, genre: str | None = DEFAULT_GENRE,
-                         underground: bool = False, seed=DEFAULT_SEED) -> DataFrame:
+                         underground: bool = False, seed=DEFAULT_SEED, *, warehouse: str | None = None) -> DataFrame:
     """Up to 1,000 unheard songs by the pool's artists, chosen by seed."""
-    feats = Context(spark, data_dir).features(members)
+    feats = Context(spark, data_dir, warehouse=warehouse).features(members)
     pool = recommend.candidate_pool(recommend.scored_songs(feats, time_of_day, genre, underground))
     return recommend.discovery_candidates(pool, feats, seed)
 
 
 def sample_songs(spark: SparkSession, data_dir: str, n: int = 20, seed=DEFAULT_SEED,
-                 members: Sequence[str] | None = None) -> DataFrame:
+                 members: Sequence[str] | None = None, *, warehouse: str | None = None) -> DataFrame:
     """A seeded sample of ``n`` songs of the candidate pool."""
-    return recommend.sample_songs(candidate_pool(spark, data_dir, members), n, seed).select("song_id")
+    pool = candidate_pool(spark, data_dir, members, warehouse=warehouse)
+    return recommend.sample_songs(pool, n, seed).select("song_id")
 
 
 def recommend_playlist(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
                        time_of_day: str = DEFAULT_TIME_OF_DAY, genre: str | None = DEFAULT_GENRE,
                        discovery: bool = True, underground: bool = False, seed=DEFAULT_SEED,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, *, warehouse: str | None = None) -> DataFrame:
     """The group's playlist, written as the final recommendations table and
     read back."""
-    playlist = recommend.recommend_playlist(Context(spark, data_dir).features(members), time_of_day, genre,
-                                            discovery, underground, seed)
+    feats = Context(spark, data_dir, warehouse=warehouse).features(members)
+    playlist = recommend.recommend_playlist(feats, time_of_day, genre, discovery, underground, seed)
     out = out_dir or run_folder(spark, "recommendations")
     playlist.write.parquet(out)
     return spark.read.parquet(out)
 
 
 def export_playlist_json(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
-                         seed=DEFAULT_SEED) -> DataFrame:
-    playlist = recommend.recommend_playlist(Context(spark, data_dir).features(members), seed=seed)
+                         seed=DEFAULT_SEED, *, warehouse: str | None = None) -> DataFrame:
+    """The default playlist's song ids as one compact, sorted JSON array."""
+    feats = Context(spark, data_dir, warehouse=warehouse).features(members)
+    playlist = recommend.recommend_playlist(feats, seed=seed)
     return recommend.export_playlist_json(playlist)
 
 
-def validate_group_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_group_requests(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Each group request marked valid or with its first rejection reason."""
-    ctx = Context(spark, data_dir)
+    ctx = Context(spark, data_dir, warehouse=warehouse)
     return groups.validate_group_requests(ctx.table("group_requests"), ctx.plays, ctx.genre_labels)
 
 
-def recommend_for_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_for_groups(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The playlists of all valid group requests in one job."""
-    ctx = Context(spark, data_dir)
+    ctx = Context(spark, data_dir, warehouse=warehouse)
     return groups.recommend_for_groups(ctx.table("group_requests"), ctx.plays, ctx.songs, ctx.artists,
                                        ctx.genre_labels)

@@ -68,3 +68,16 @@ def test_release_stream_replay_adds_nothing(spark, scratch, data_root):
     window = releases.releases_in_window(ctx.album_rows, releases.BACKFILL_SINCE, "9999-12-31")
     want = releases.insert_new_songs(ctx.base_catalog, releases.release_tracks(window, tracks))
     assert rows_of(got, "song_id") == rows_of(want, "song_id")
+
+
+def test_jobs_read_the_stored_warehouse(spark, scratch, data_root):
+    from encore.plans import features, recommend
+    data = os.path.join(data_root, "sf0.001")
+    full_history_load(spark, data, f"{scratch}/wh")
+    stored = dict(warehouse=f"{scratch}/wh")
+    assert rows_of(features.build_features(spark, data, **stored)) == rows_of(features.build_features(spark, data))
+    assert rows_of(recommend.recommend_playlist(spark, data, **stored)) == rows_of(
+        recommend.recommend_playlist(spark, data))
+    # The stored path scans the warehouse tables, not the raw history.
+    plan = recommend.scored_songs(spark, data, **stored)._jdf.queryExecution().executedPlan().toString()
+    assert "listening_history" not in plan
