@@ -40,7 +40,8 @@ def genre_play_share(plays: DataFrame, songs: DataFrame, artists: DataFrame,
                  .groupBy("listener", "genre_name").agg(F.sum("plays").alias("plays")))
     totals = per_genre.groupBy("listener").agg(F.sum("plays").alias("total"))
     return (per_genre.join(totals, "listener")
-            .select("listener", "genre_name", "plays", (F.col("plays") / F.col("total")).cast("double").alias("share")))
+            .select("listener", "genre_name", "plays",
+                    (F.col("plays") / F.col("total")).cast("double").alias("share")))
 
 
 def monthly_listening(plays: DataFrame) -> DataFrame:

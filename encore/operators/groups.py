@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from encore.functions.columns import daypart, sample_key, strip_space
 from encore.operators.features import listener_artist_affinity, listener_artist_plays, listener_play_totals
-from encore.operators.recommend import (CHOSEN_DAYPART_WEIGHT, DISCOVERY_LIMIT, MAX_SKIP_RATIO,
-                                        OTHER_DAYPART_WEIGHT, PER_ARTIST, POOL_SIZE, TIMES_OF_DAY)
+from encore.operators.recommend import (CHOSEN_DAYPART_WEIGHT, DISCOVERY_LIMIT, FAMILIAR_SONGS, FRESH_SONGS,
+                                        MAX_SKIP_RATIO, OTHER_DAYPART_WEIGHT, PER_ARTIST, PLAYLIST_SONGS,
+                                        POOL_SIZE, TIMES_OF_DAY)
 
 # Total weight of the members' affinity in a song's score.
 MEMBERS_WEIGHT = 0.6
@@ -95,24 +96,30 @@ def recommend_for_groups(requests: DataFrame, plays: DataFrame, songs: DataFrame
     ratio = {p: F.col(c) / F.col("plays") for p, c in zip(TIMES_OF_DAY, ["mo", "af", "ni"])}
     daypart_score = None
     for p in TIMES_OF_DAY:
-        term = F.when(F.col("tod") == p, F.lit(CHOSEN_DAYPART_WEIGHT)).otherwise(F.lit(OTHER_DAYPART_WEIGHT)) * ratio[p]
-        daypart_score = term if daypart_score is None else daypart_score + term
+        weight = F.when(F.col("tod") == p, F.lit(CHOSEN_DAYPART_WEIGHT)).otherwise(F.lit(OTHER_DAYPART_WEIGHT))
+        daypart_score = weight * ratio[p] if daypart_score is None else daypart_score + weight * ratio[p]
+    member_score = F.lit(MEMBERS_WEIGHT) / F.col("n") * F.col("aff_sum")
     scored = (cand.where(F.col("is_listened_before") == F.lit(True))
-              .withColumn("score", (daypart_score + F.lit(MEMBERS_WEIGHT) / F.col("n") * F.col("aff_sum")).cast("double")))
+              .withColumn("score", (daypart_score + member_score).cast("double")))
+
+    # Per request: at most PER_ARTIST songs per artist, then the POOL_SIZE best.
     order = [F.desc(F.round("score", 9)), F.asc("song_id")]
-    capped = (scored.withColumn("_a", F.row_number().over(Window.partitionBy("request_id", "artist_id").orderBy(*order)))
-              .where(F.col("_a") <= PER_ARTIST))
-    pool = (capped.withColumn("_r", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)))
-            .where(F.col("_r") <= POOL_SIZE))
+    per_artist = Window.partitionBy("request_id", "artist_id").orderBy(*order)
+    capped = scored.withColumn("_a", F.row_number().over(per_artist)).where(F.col("_a") <= PER_ARTIST)
+    best = Window.partitionBy("request_id").orderBy(*order)
+    pool = capped.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= POOL_SIZE)
+
+    # Seeded samples: the first n songs of each request by md5(seed:song_id).
     shuffle = Window.partitionBy("request_id").orderBy(sample_key(F.col("seed"), F.col("song_id")), "song_id")
-    familiar = (pool.withColumn("_s", F.row_number().over(shuffle))
-                .where(F.col("_s") <= F.when(F.col("discovery"), F.lit(20)).otherwise(F.lit(30)))
+    familiar_n = F.when(F.col("discovery"), F.lit(FAMILIAR_SONGS)).otherwise(F.lit(PLAYLIST_SONGS))
+    familiar = (pool.withColumn("_s", F.row_number().over(shuffle)).where(F.col("_s") <= familiar_n)
                 .select("request_id", "song_id", "artist_id", "genre_name", "score", F.lit("pool").alias("source")))
-    pool_artists = pool.where(F.col("discovery") & F.col("artist_id").isNotNull()).select("request_id", "artist_id", "seed").distinct()
+    pool_artists = (pool.where(F.col("discovery") & F.col("artist_id").isNotNull())
+                    .select("request_id", "artist_id", "seed").distinct())
     unheard = catalog.where(F.col("is_listened_before") == F.lit(False)).select("song_id", "artist_id", "genre_name")
     fresh = (pool_artists.join(unheard, "artist_id")
              .withColumn("_d", F.row_number().over(shuffle)).where(F.col("_d") <= DISCOVERY_LIMIT)
-             .withColumn("_s", F.row_number().over(shuffle)).where(F.col("_s") <= 10)
+             .withColumn("_s", F.row_number().over(shuffle)).where(F.col("_s") <= FRESH_SONGS)
              .select("request_id", "song_id", "artist_id", "genre_name", F.lit(None).cast("double").alias("score"),
                      F.lit("discovery").alias("source")))
     return (familiar.unionByName(fresh).join(valid.select("request_id", "group_id"), "request_id")

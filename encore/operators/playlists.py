@@ -50,7 +50,8 @@ def publish_rows(queue: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def playlist_members(pages: DataFrame) -> DataFrame:
     """Distinct track ids over all usable pages of each playlist listing."""
-    items = usable(pages).select("playlist_id", F.explode(field(F.col("doc"), "$.items", PAGE_ITEMS_TYPE)).alias("item"))
+    page_items = field(F.col("doc"), "$.items", PAGE_ITEMS_TYPE)
+    items = usable(pages).select("playlist_id", F.explode(page_items).alias("item"))
     return (items.select("playlist_id", F.col("item.track.id").alias("song_id"))
             .where(F.col("song_id").isNotNull()).distinct())
 
@@ -61,6 +62,7 @@ def playlist_audit(ledger: DataFrame, members: DataFrame) -> DataFrame:
     both = _ledger_playlists(ledger).join(members.select("playlist_id").distinct(), "playlist_id")
     led = ledger.select("playlist_id", "song_id").join(both, "playlist_id", "left_semi").distinct()
     mem = members.select("playlist_id", "song_id").join(both, "playlist_id", "left_semi")
-    missing = led.join(mem, ["playlist_id", "song_id"], "left_anti").withColumn("state", F.lit("missing_from_playlist"))
+    missing = (led.join(mem, ["playlist_id", "song_id"], "left_anti")
+               .withColumn("state", F.lit("missing_from_playlist")))
     extra = mem.join(led, ["playlist_id", "song_id"], "left_anti").withColumn("state", F.lit("not_in_ledger"))
     return missing.unionByName(extra)

@@ -25,6 +25,10 @@ MAX_SKIP_RATIO = 0.5
 PER_ARTIST = 15
 POOL_SIZE = 100
 DISCOVERY_LIMIT = 1000
+# Playlist make-up: pool songs and discoveries with discovery on, pool songs without.
+FAMILIAR_SONGS = 20
+FRESH_SONGS = 10
+PLAYLIST_SONGS = 30
 # Weights of the score: the chosen daypart's ratio, each other daypart's
 # ratio, and each listener's affinity score.
 CHOSEN_DAYPART_WEIGHT = 0.3
@@ -126,7 +130,8 @@ def sample_songs(df: DataFrame, n: int, seed=DEFAULT_SEED) -> DataFrame:
 def recommend_playlist(features: DataFrame, time_of_day: str = DEFAULT_TIME_OF_DAY,
                        genre: str | None = DEFAULT_GENRE, discovery: bool = True,
                        underground: bool = False, seed=DEFAULT_SEED,
-                       familiar: int = 20, fresh: int = 10, total: int = 30) -> DataFrame:
+                       familiar: int = FAMILIAR_SONGS, fresh: int = FRESH_SONGS,
+                       total: int = PLAYLIST_SONGS) -> DataFrame:
     """The playlist as feature rows: ``familiar`` pool songs plus ``fresh``
     discoveries, or ``total`` pool songs without discovery; a shortfall on
     one side is not made up from the other."""

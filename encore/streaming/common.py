@@ -47,7 +47,10 @@ def run_stream(stream: DataFrame, process: Callable[[DataFrame, int], None], che
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(process))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=processing_time or "1 minute")
     query = writer.start()
     if available_now:
         query.awaitTermination()
