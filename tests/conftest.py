@@ -17,7 +17,7 @@ def spark():
     s = build_session("local[4]", conf={"spark.sql.shuffle.partitions": "4", "spark.ui.enabled": "false"})
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="encore-test-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="encore-test-"))
     yield s
     s.stop()
 
