@@ -110,17 +110,24 @@ def group_affinity_wide(affinity: DataFrame, members: Sequence[str]) -> DataFram
     return pivot_members(affinity.where(F.col("listener").isin(list(members))), members, "affinity", "score")
 
 
+def group_play_counts(plays: DataFrame, members: Sequence[str]) -> DataFrame:
+    """The members' plays reduced to (listener, song_id) counts."""
+    return play_counts(member_plays(plays, members), ["listener", "song_id"])
+
+
 def build_features(songs: DataFrame, artists: DataFrame, genre_labels: DataFrame,
-                   plays: DataFrame, members: Sequence[str]) -> DataFrame:
+                   plays: DataFrame, members: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """The per-song feature table of a group: every catalog song with genre,
     skip and daypart ratios over the members' plays and each member's
     affinity for its artist.
 
-    The members' plays are aggregated once to (listener, song) counts; song
-    ratios, per-artist plays and per-listener totals all derive from that one
-    aggregate, whose shuffle Spark computes once and reuses.
+    The members' plays are reduced once to (listener, song) counts; song
+    ratios, per-artist plays and per-listener totals all derive from them.
+    Pass ``counts`` (``group_play_counts``, stored) so the plays are scanned
+    once rather than once per use.
     """
-    counts = play_counts(member_plays(plays, members), ["listener", "song_id"])
+    if counts is None:
+        counts = group_play_counts(plays, members)
     count_cols = ["plays", "skipped_plays", "morning_plays", "afternoon_plays", "night_plays"]
     stats = with_ratios(counts.groupBy("song_id").agg(*[F.sum(c).alias(c) for c in count_cols])) \
         .select("song_id", *RATIO_COLUMNS)

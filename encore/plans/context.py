@@ -156,6 +156,7 @@ class Context:
         """The group's song_features table (stored once per group)."""
         chosen = tuple(self.members(members))
         if chosen not in self._features:
+            counts = self._stored(features.group_play_counts(self.plays, chosen), "group_play_counts")
             self._features[chosen] = self._stored(features.build_features(
-                self.songs, self.artists, self.genre_labels, self.plays, chosen), "song_features")
+                self.songs, self.artists, self.genre_labels, self.plays, chosen, counts), "song_features")
         return self._features[chosen]
