@@ -66,7 +66,12 @@ def listener_song_plays(plays: DataFrame) -> DataFrame:
 def listener_artist_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays per listener and catalog artist; uncatalogued plays drop out and
     a NULL artist id is its own group."""
-    return (listener_song_plays(plays)
+    return artist_plays_from_counts(listener_song_plays(plays), songs)
+
+
+def artist_plays_from_counts(counts: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per-(listener, artist) plays from (listener, song_id, plays) counts."""
+    return (counts.select("listener", "song_id", "plays")
             .join(songs.select("song_id", "artist_id"), "song_id")
             .groupBy("listener", "artist_id").agg(F.sum("plays").alias("plays")))
 
@@ -76,6 +81,14 @@ def listener_play_totals(plays: DataFrame) -> DataFrame:
     return plays.groupBy("listener").agg(F.count(F.lit(1)).alias("plays"))
 
 
+def affinity_from_counts(counts: DataFrame, songs: DataFrame) -> DataFrame:
+    """Listener-artist affinity from stored (listener, song_id, plays)
+    counts: per-artist plays and per-listener totals both derive from them,
+    so the plays themselves are not scanned again."""
+    totals = counts.groupBy("listener").agg(F.sum("plays").alias("plays"))
+    return listener_artist_affinity(artist_plays_from_counts(counts, songs), totals)
+
+
 def listener_artist_affinity(artist_plays: DataFrame, totals: DataFrame) -> DataFrame:
     """Share of a listener's plays per artist, min-max scaled over that
     listener's artists (1 when all shares are equal).

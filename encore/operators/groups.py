@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.columns import daypart, sample_key, strip_space
-from encore.operators.features import listener_artist_affinity, listener_artist_plays, listener_play_totals
+from encore.functions.columns import sample_key, strip_space
+from encore.operators.features import affinity_from_counts, play_counts
 from encore.operators.recommend import (CHOSEN_DAYPART_WEIGHT, DISCOVERY_LIMIT, FAMILIAR_SONGS, FRESH_SONGS,
                                         MAX_SKIP_RATIO, OTHER_DAYPART_WEIGHT, PER_ARTIST, PLAYLIST_SONGS,
                                         POOL_SIZE, TIMES_OF_DAY)
@@ -50,10 +50,13 @@ def validate_group_requests(requests: DataFrame, plays: DataFrame, genre_labels:
 
 
 def recommend_for_groups(requests: DataFrame, plays: DataFrame, songs: DataFrame, artists: DataFrame,
-                         genre_labels: DataFrame) -> DataFrame:
+                         genre_labels: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Playlist rows of every valid request: request_id, group_id, song_id,
     artist_id, genre_name, score (NULL for discoveries), source ('pool' or
-    'discovery'). A request without a seed uses its request id as seed."""
+    'discovery'). A request without a seed uses its request id as seed.
+
+    ``counts`` are the stored (listener, song_id) play counts
+    (``features.play_counts``); without them they are computed from plays."""
     valid = (validate_group_requests(requests, plays, genre_labels).where("valid").select("request_id")
              .join(requests, "request_id")
              .select("request_id", "group_id", F.lower(strip_space(F.col("time_of_day"))).alias("tod"),
@@ -63,11 +66,12 @@ def recommend_for_groups(requests: DataFrame, plays: DataFrame, songs: DataFrame
                                           "member", "left_semi")
     n_members = members.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
 
-    part = daypart(F.col("played_at"))
-    per_listener_song = plays.groupBy("listener", "song_id").agg(
-        F.count(F.lit(1)).alias("plays"), F.count_if(F.col("skipped")).alias("skips"),
-        F.count_if(part == "MORNING").alias("mo"), F.count_if(part == "AFTERNOON").alias("af"),
-        F.count_if(part == "NIGHT").alias("ni"))
+    if counts is None:
+        counts = play_counts(plays, ["listener", "song_id"])
+    per_listener_song = counts.select(
+        "listener", "song_id", "plays", F.col("skipped_plays").alias("skips"),
+        F.col("morning_plays").alias("mo"), F.col("afternoon_plays").alias("af"),
+        F.col("night_plays").alias("ni"))
     song_stats = (members.join(per_listener_song.withColumnRenamed("listener", "member"), "member")
                   .groupBy("request_id", "song_id")
                   .agg(*[F.sum(c).alias(c) for c in ["plays", "skips", "mo", "af", "ni"]]))
@@ -80,7 +84,7 @@ def recommend_for_groups(requests: DataFrame, plays: DataFrame, songs: DataFrame
             .where((F.col("skips") / F.col("plays") < MAX_SKIP_RATIO)
                    & (F.col("genre").isNull() | (F.col("genre_name") == F.col("genre")))))
 
-    affinity = listener_artist_affinity(listener_artist_plays(plays, songs), listener_play_totals(plays))
+    affinity = affinity_from_counts(counts, songs)
     member_aff = members.join(affinity.withColumnRenamed("listener", "member"), "member")
     cand_member = (cand.select("request_id", "song_id", "artist_id").join(members, "request_id")
                    .join(member_aff, ["request_id", "member", "artist_id"], "left"))

@@ -130,13 +130,21 @@ class Context:
         return releases.artist_album_rows(self.table("followed_artists"), self.table("album_responses"))
 
     # Features ------------------------------------------------------------
+    @cached_property
+    def listener_songs(self) -> DataFrame:
+        """Plays reduced to (listener, song_id) counts of plays, skips and
+        dayparts: the pre-aggregated fact every listener feature starts from,
+        stored so the play history is scanned once."""
+        return self._layer("listener_song_counts", lambda: self._stored(
+            features.play_counts(self.plays, ["listener", "song_id"]), "listener_song_counts"))
+
     @cached_property
     def artist_plays(self) -> DataFrame:
-        return features.listener_artist_plays(self.plays, self.songs)
+        return features.artist_plays_from_counts(self.listener_songs, self.songs)
 
     @cached_property
     def affinity(self) -> DataFrame:
-        return features.listener_artist_affinity(self.artist_plays, features.listener_play_totals(self.plays))
+        return features.affinity_from_counts(self.listener_songs, self.songs)
 
     @cached_property
     def default_members(self) -> list[str]:
@@ -156,7 +164,7 @@ class Context:
         """The group's song_features table (stored once per group)."""
         chosen = tuple(self.members(members))
         if chosen not in self._features:
-            counts = self._stored(features.group_play_counts(self.plays, chosen), "group_play_counts")
+            counts = self.listener_songs.where(F.col("listener").isin(list(chosen)))
             self._features[chosen] = self._stored(features.build_features(
                 self.songs, self.artists, self.genre_labels, self.plays, chosen, counts), "song_features")
         return self._features[chosen]

@@ -1,6 +1,6 @@
 """The whole history load, writing every table of the warehouse layout:
 
-    <warehouse>/plays, heard_songs, artist_chunks (one folder per chunk),
+    <warehouse>/plays, listener_song_counts, heard_songs, artist_chunks (one folder per chunk),
     artist_tags, artist_genres, track_metadata, artists, genres, releases,
     songs, and quarantine (unreadable export files, for file loads).
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import enrich, history, releases
+from encore.operators import enrich, features, history, releases
 from encore.session import pin_job_conf, run_folder
 from encore.sources.exports import read_exports
 from encore.sources.tables import read_table, write_table
@@ -33,7 +33,8 @@ def load_history(spark: SparkSession, export_rows: DataFrame, data_dir: str, war
         return read_table(spark, data_dir, name)
 
     clean = history.clean_history(export_rows)
-    _store(history.play_facts(clean), warehouse, "plays")
+    plays = _store(history.play_facts(clean), warehouse, "plays")
+    _store(features.play_counts(plays, ["listener", "song_id"]), warehouse, "listener_song_counts")
     heard = _store(history.heard_songs(clean), warehouse, "heard_songs")
     artists_list = history.artist_list(heard)
     _store(history.artist_chunks(artists_list), warehouse, "artist_chunks", ["chunk_id"])

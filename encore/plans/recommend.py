@@ -102,4 +102,4 @@ def recommend_for_groups(spark: SparkSession, data_dir: str, *, warehouse: str |
     """The playlists of all valid group requests in one job."""
     ctx = Context(spark, data_dir, warehouse=warehouse)
     return groups.recommend_for_groups(ctx.table("group_requests"), ctx.plays, ctx.songs, ctx.artists,
-                                       ctx.genre_labels)
+                                       ctx.genre_labels, ctx.listener_songs)
