@@ -150,8 +150,8 @@ class Context:
     def default_members(self) -> list[str]:
         """The default group: the three listeners with the most plays (ties by
         name). Only three names reach the driver."""
-        rows = (features.listener_play_totals(self.plays)
-                .orderBy(F.desc("plays"), F.asc("listener")).limit(GROUP_SIZE).collect())
+        totals = self.listener_songs.groupBy("listener").agg(F.sum("plays").alias("plays"))
+        rows = totals.orderBy(F.desc("plays"), F.asc("listener")).limit(GROUP_SIZE).collect()
         return [r.listener for r in rows]
 
     def members(self, members: Sequence[str] | None) -> list[str]:
