@@ -41,3 +41,9 @@ def test_pool_uses_a_top_k_sort(spark, data):
     df._jdf.queryExecution().executedPlan()
     assert "TakeOrderedAndProject" in df._jdf.queryExecution().optimizedPlan().toString() or \
         "Limit" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_listener_features_read_the_stored_play_counts(spark, data):
+    for df in (features.listener_artist_affinity(spark, data), features.top_artists_per_listener(spark, data)):
+        df.write.format("noop").mode("overwrite").save()
+        assert "listening_history" not in plan_text(df)
