@@ -42,3 +42,13 @@ def test_recommend_for_groups_properties(spark, data_root):
     fresh = result.where(F.col("source") == "discovery").join(songs, "song_id")
     assert fresh.where("is_listened_before").count() == 0
     assert result.groupBy("request_id", "song_id").count().where("count > 1").count() == 0
+
+
+def test_requests_without_members(spark):
+    plays = spark.createDataFrame([(ts("2024-01-01", 1), "s", "ann", False)],
+                                  "played_at TIMESTAMP, song_id STRING, listener STRING, skipped BOOLEAN")
+    labels = spark.createDataFrame([(0, "pop")], "genre_id INT, genre_name STRING")
+    requests = spark.createDataFrame([("r1", "g", [], "night", None, True, False, 1, ts("2025-01-01", 0)),
+                                      ("r2", "g", None, "night", "pop", True, False, 1, ts("2025-01-01", 0))], REQ)
+    got = rows_of(groups.validate_group_requests(requests, plays, labels))
+    assert got == [("r1", False, "no_known_member", 0), ("r2", False, "no_known_member", 0)]

@@ -104,3 +104,12 @@ def test_sample_is_exact_and_independent_of_partitioning(spark):
     c = rows_of(recommend.sample_songs(df, 20, seed=4))
     assert a == b and len(a) == 20 and a != c
     assert recommend.sample_songs(df.limit(5), 20, seed=3).count() == 5
+
+
+def test_export_escapes_ids(spark):
+    import json
+    # Made-up ids with characters JSON must escape.
+    ids = ['b"quote', "a\\slash", "c\nline", "ü"]
+    df = spark.createDataFrame([(i,) for i in ids], "song_id STRING")
+    text = recommend.export_playlist_json(df).first().song_ids_json
+    assert json.loads(text) == sorted(ids) and ", " not in text
