@@ -2,7 +2,7 @@
 
 Jobs are written for a large cluster: adaptive execution re-plans joins and
 shuffle partition counts at run time and splits skewed join partitions. Run
-folders live under the cluster's shared ``spark.checkpoint.dir`` so that
+folders live under the cluster's shared ``spark.checkpoint.dir``, so
 materialised tables and stream checkpoints survive the loss of an executor.
 """
 
@@ -45,16 +45,17 @@ def pin_job_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder that run folders lie in: ``spark.checkpoint.dir``, or else
+    the session's warehouse folder.
 
-    Raises when the session has none: a machine-local fallback would not
-    survive executor loss on a cluster.
+    On a cluster a warehouse on a local disk is refused: each executor would write
+    to its own disk, and later reads would miss those files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and root.startswith(("/", "file:")):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
     return root.rstrip("/")
 
 
