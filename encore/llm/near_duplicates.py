@@ -134,7 +134,8 @@ def _confirmed(families: DataFrame, docs: DataFrame, shingle_size: int, percent:
     blocks = sizes.select("family", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
     members = families.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     texts = docs.select(F.col("doc_id").alias("node"), "text")
-    sets = members.join(texts, "node").withColumn("shingles", full_set("text")).drop("text")
+    # Members grow with the corpus: both sides are always shuffled, neither is broadcast.
+    sets = members.hint("merge").join(texts, "node").withColumn("shingles", full_set("text")).drop("text")
     # Each pair of blocks meets once, where its smaller number is "low"; families of one block share groups.
     groups = 1 + families.count() // BLOCK_ROWS
     meets = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
