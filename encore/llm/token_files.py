@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.tokens import encoder
+
 BLOCK = 256
 LONGEST_CODE = 18
 TOKENS_PER_PART = 16_000_000
@@ -52,20 +54,20 @@ def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _canonical(lengths: bytes) -> tuple[np.ndarray, np.ndarray, int, np.ndarray, np.ndarray]:
-    """Codes by id, code lengths by id, the longest length, and for every value of
-    that many bits the id it starts with and how many bits that id takes."""
-    size = np.frombuffer(lengths, np.uint8).astype(np.uint64)
+def _canonical(lengths: bytes) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
+    """Codes by id (in the highest of 64 bits), code lengths by id, the longest
+    length, and for every value of that many bits the id it starts with, times 64,
+    plus how many bits that id takes."""
+    size = np.frombuffer(lengths, np.uint8).astype(np.int64)
     longest = int(size.max(initial=1))
     order = np.lexsort((np.arange(len(size)), size))
     order = order[size[order] > 0]
-    spans = np.uint64(1) << (np.uint64(longest) - size[order])
+    spans = 1 << (longest - size[order])
     codes = np.zeros(len(size), np.uint64)
-    codes[order] = (np.cumsum(spans) - spans) >> (np.uint64(longest) - size[order])
-    table = np.zeros((2, 1 << longest), np.uint32)
-    filled = int(spans.sum())
-    table[0, :filled], table[1, :filled] = (np.repeat(x, spans.astype(np.int64)) for x in (order, size[order]))
-    return codes, size, longest, table[0], table[1]
+    codes[order] = (np.cumsum(spans) - spans).astype(np.uint64) << np.uint64(64 - longest)
+    table = np.zeros(1 << longest, np.int64)
+    table[: int(spans.sum())] = np.repeat(64 * order + size[order], spans)
+    return codes, size, longest, table
 
 
 def encode_documents(documents: list[bytes], lengths: bytes) -> list[tuple[bytes, bytes]]:
@@ -74,21 +76,19 @@ def encode_documents(documents: list[bytes], lengths: bytes) -> list[tuple[bytes
     ids = np.frombuffer(b"".join(documents), "<u4")
     counts = np.array([len(d) // 4 for d in documents], np.int64)
     last = np.cumsum(counts)
-    taken = size[ids].astype(np.int64)
+    taken = size[ids]
     ends = np.concatenate([[0], np.cumsum(taken)])
-    bits = ends[last] - ends[last - counts]
-    words = (bits + 63) // 64
+    words = (ends[last] - ends[last - counts] + 63) // 64
     word_last = np.cumsum(words)
     at = ends[:-1] + np.repeat(64 * (word_last - words) - ends[last - counts], counts)
-    word, room = at >> 6, 64 - (at & 63) - taken
-    code = codes[ids]
     packed = np.zeros(int(word_last[-1]) + 1, np.uint64)
     if len(ids):
+        word, skip = at >> 6, at & 63
+        code = codes[ids]
         begins = np.flatnonzero(np.diff(word, prepend=-1))
-        head = np.where(room >= 0, code << np.maximum(room, 0).astype(np.uint64), code >> np.maximum(-room, 0).astype(np.uint64))
-        packed[word[begins]] = np.bitwise_or.reduceat(head, begins)
-        over = np.flatnonzero(room < 0)
-        packed[word[over] + 1] |= code[over] << (64 + room[over]).astype(np.uint64)
+        packed[word[begins]] = np.bitwise_or.reduceat(code >> skip.view(np.uint64), begins)
+        over = np.flatnonzero(skip + taken > 64)
+        packed[word[over] + 1] |= code[over] << (64 - skip[over]).view(np.uint64)
     stream = packed.astype(">u8").tobytes()
     out = []
     for n, end, w, w_end in zip(counts.tolist(), last.tolist(), words.tolist(), word_last.tolist()):
@@ -99,27 +99,28 @@ def encode_documents(documents: list[bytes], lengths: bytes) -> list[tuple[bytes
 
 def decode_documents(bits: list[bytes], checkpoints: list[bytes], counts: np.ndarray, lengths: bytes) -> list[bytes]:
     """The ids of each document, from its bits, checkpoints and number of ids."""
-    _, _, longest, symbol, width = _canonical(lengths)
-    words = np.concatenate([np.frombuffer(b"".join(bits), ">u8").astype(np.uint64), np.zeros(2, np.uint64)])
-    first_word = np.cumsum([0, *map(len, bits)])[:-1] // 8
+    _, _, longest, table = _canonical(lengths)
+    halves = np.frombuffer(b"".join([*bits, bytes(12)]), ">u4").astype(np.uint64)
+    ahead = ((halves[:-1] << np.uint64(32)) | halves[1:]).view(np.int64)  # 64 bits from every fourth byte on
     blocks = np.array([len(c) // 4 for c in checkpoints], np.int64)
-    at = np.frombuffer(b"".join(checkpoints), "<u4").astype(np.int64) + np.repeat(64 * first_word, blocks)
+    start = 8 * np.cumsum([0, *map(len, bits)])[:-1]
+    at = np.frombuffer(b"".join(checkpoints), "<u4").astype(np.int64) + np.repeat(start, blocks)
     nth = np.arange(len(at)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-    todo = np.minimum(BLOCK, np.repeat(counts, blocks) - BLOCK * nth)
-    out = np.zeros(int(counts.sum()), "<u4")
-    put = np.repeat(np.cumsum(counts) - counts, blocks) + BLOCK * nth
-    order = np.argsort(-todo, kind="stable")
-    at, todo, put = at[order], todo[order], put[order]
-    for _ in range(int(todo.max(initial=0))):
-        active = int(np.searchsorted(-todo, 0))
-        at, todo, put = at[:active], todo[:active] - 1, put[:active]
-        word, skip = at >> 6, (at & 63).astype(np.uint64)
-        ahead = (words[word] << skip) | (words[word + 1] >> np.uint64(1) >> (np.uint64(63) - skip))
-        value = ahead >> np.uint64(64 - longest)
-        out[put] = symbol[value]
-        at, put = at + width[value], put + 1
-    ends = np.cumsum(counts).tolist()
-    return [out[end - n : end].tobytes() for n, end in zip(counts.tolist(), ends)]
+    sizes = np.minimum(BLOCK, np.repeat(counts, blocks) - BLOCK * nth)
+    order = np.argsort(-sizes, kind="stable")
+    at, ordered = at[order], -sizes[order]
+    found = np.zeros((int(sizes.max(initial=0)), len(at)), np.uint32)
+    for step, row in enumerate(found):  # one id of every block that has as many
+        at = at[: np.searchsorted(ordered, -step)]
+        value = (ahead[at >> 5] << (at & 31)).view(np.uint64) >> np.uint64(64 - longest)
+        entry = table[value.view(np.int64)]
+        row[: len(at)] = entry >> 6
+        at = at + (entry & 63)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    ids = found.T[place][np.arange(len(found)) < sizes[:, None]].astype("<u4").tobytes()
+    ends = (4 * np.cumsum(counts)).tolist()
+    return [ids[end - 4 * n : end] for n, end in zip(counts.tolist(), ends)]
 
 
 def _runs(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
@@ -140,8 +141,9 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                part = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+            documents = batch.column("ids").to_pylist()
+            for first, last in _runs([len(d) for d in documents], 4 << 20):
+                part = np.bincount(np.frombuffer(b"".join(documents[first:last]), "<u4"))
                 if len(part) > len(total):
                     total = np.pad(total, (0, len(part) - len(total)))
                 total[: len(part)] += part
@@ -170,6 +172,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
 
     @F.arrow_udf("bits binary, checkpoints binary")
     def encoded(ids: pa.Array) -> pa.Array:
+        encoder.cache_clear()  # workers are reused: free the pieces of the step before
         documents = ids.to_pylist()
         out = [x for a, b in _runs([len(d) for d in documents], 4 << 20) for x in encode_documents(documents[a:b], lengths)]
         return pa.StructArray.from_arrays([pa.array([x[i] for x in out], pa.binary()) for i in (0, 1)], ["bits", "checkpoints"])

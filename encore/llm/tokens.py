@@ -31,7 +31,7 @@ _PIECE = re.compile(
     f" ?[{_LETTER}]+(?=[{_SPACE}{_MARK}])|[{_MARK}]+(?=[ \n])|\n(?=[{_LETTER}])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
 )
 _ONE_WORD = re.compile(f" ?[{_LETTER}]+|[{_MARK}]+")
-_MAX_PIECES = 800_000
+_MAX_PIECES = 600_000
 _MAX_CACHED_CHARS = 40
 
 
@@ -46,6 +46,7 @@ class PieceEncoder(dict):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._model = self._tokenizer.model
+        self._packed = [struct.pack("<I", i) for i in range(self._tokenizer.get_vocab_size())]
         self._spelling = {ord(c): self._spelled(c) for c in map(chr, range(256)) if _ONE_WORD.fullmatch(c) or c == " "}
 
     def _spelled(self, char: str) -> str:
@@ -55,10 +56,9 @@ class PieceEncoder(dict):
 
     def __missing__(self, piece: str) -> bytes:
         if _ONE_WORD.fullmatch(piece):  # nothing left to split: straight to the merges
-            ids = [token.id for token in self._model.tokenize(piece.translate(self._spelling))]
+            packed = b"".join([self._packed[token.id] for token in self._model.tokenize(piece.translate(self._spelling))])
         else:
-            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+            packed = b"".join([self._packed[i] for i in self._tokenizer.encode(piece, add_special_tokens=False).ids])
         if len(piece) <= _MAX_CACHED_CHARS:
             self[piece] = packed
         return packed
