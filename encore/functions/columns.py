@@ -25,7 +25,7 @@ def format_track_uri(song_id: Column) -> Column:
 def parse_play_time(ts: Column) -> Column:
     """Export time text as a UTC instant. Text that does not parse fails the
     job, whatever the session's ANSI setting."""
-    parsed = ts.try_cast("timestamp")
+    parsed = F.when(ts.rlike(r"^\d{4}-\d{2}-\d{2}"), ts.try_cast("timestamp"))  # a bare time has no day
     return F.when(ts.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit("unparsable play time: "), ts))).otherwise(parsed)
 

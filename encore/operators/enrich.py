@@ -64,13 +64,9 @@ def classify_artist_genres(first_genres: DataFrame, labels: Sequence[str],
             .select("artist", "genres", "main_genre", "predicted_genre"))
 
 
-def genre_label_names(genre_labels: DataFrame, limit: int = 1000) -> list[str]:
-    """The label list in genre_id order. The label table is a small fixed
-    list; the size check guards against pointing it at a growing table."""
-    rows = genre_labels.orderBy("genre_id").select("genre_name").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"genre label table has more than {limit} rows")
-    return [r.genre_name for r in rows]
+def genre_label_names(genre_labels: DataFrame) -> list[str]:
+    """The names on the label list, in genre_id order."""
+    return [r.genre_name for r in genre_labels.orderBy("genre_id").select("genre_name").collect()]
 
 
 def build_genre_dimensions(classified: DataFrame, followed: DataFrame, genre_labels: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def artist_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = out_dir or run_folder(spark, "artist_chunks")
     chunks = history.artist_chunks(Context(spark, data_dir).artist_list)
     chunks.write.partitionBy("chunk_id").parquet(out)
-    return spark.read.parquet(out).select("artist", "chunk_id")
+    return spark.read.schema("artist STRING, chunk_id INT").parquet(out)
 
 
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import releases
 from encore.plans.context import Context
-from encore.session import run_folder
+from encore.session import materialize, run_folder
 
 
 def artist_album_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +47,14 @@ def release_tracks(spark: SparkSession, data_dir: str, start: str = releases.BAC
 
 
 def insert_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Release tracks since the first weekly run inserted into the rebuilt
-    catalog (stored releases not yet re-applied)."""
+    """Release tracks since the first weekly run that the song catalog lacks. They
+    are appended to this run's copy of the songs table and returned."""
     ctx = Context(spark, data_dir)
-    return releases.insert_new_songs(ctx.base_catalog, release_tracks(spark, data_dir))
+    songs = run_folder(spark, "songs")
+    ctx.songs.write.parquet(songs)
+    inserted = materialize(releases.insert_new_songs(spark.read.parquet(songs), release_tracks(spark, data_dir)), "inserted")
+    inserted.select(ctx.songs.columns).write.mode("append").parquet(songs)
+    return inserted
 
 
 def weekly_new_releases(spark: SparkSession, data_dir: str, week_start: str | None = None,

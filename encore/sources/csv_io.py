@@ -10,6 +10,7 @@ as 'NA' or 'None'.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 NULL_TOKEN = "\\N"
 
@@ -24,7 +25,11 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    (df.write.options(**_COMMON)
+    """Write headed CSV. Text that starts with a backslash gets one more, so that
+    none reads back as the NULL token."""
+    text = {n: F.when(F.col(n).startswith("\\"), F.concat(F.lit("\\"), n)).otherwise(F.col(n))
+            for n, kind in df.dtypes if kind == "string"}
+    (df.withColumns(text).write.options(**_COMMON)
      .option("quoteAll", "true")
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
@@ -32,12 +37,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return (spark.read.schema(schema).options(**_COMMON)
+    rows = (spark.read.schema(schema).options(**_COMMON)
             .option("multiLine", "true")
             .option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
+    text = {n: F.when(F.col(n).startswith("\\\\"), F.substring(n, 2, 2**31 - 1)).otherwise(F.col(n))
+            for n, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns(text)
 
 
 def bulk_load_csv(spark: SparkSession, csv_path: str, table_path: str, schema: str) -> DataFrame:

@@ -16,12 +16,13 @@ def read_id_lists(spark: SparkSession, root: str) -> DataFrame:
     A missing folder reads as no rows."""
     empty = spark.createDataFrame([], "playlist_id STRING, pos INT, song_id STRING")
     try:
-        files = spark.read.option("wholetext", True).text(root)
-    except AnalysisException:
+        # The declared type keeps ids such as 007 as they are.
+        files = spark.read.schema("value STRING, playlist_id STRING").option("wholetext", True).text(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty
-    if "playlist_id" not in files.columns:
-        return empty
-    return (files.select(F.col("playlist_id").cast("string").alias("playlist_id"),
+    return (files.select("playlist_id",
                          F.posexplode(F.from_json("value", "ARRAY<STRING>")).alias("pos", "song_id"))
             .select("playlist_id", F.col("pos").cast("int").alias("pos"), "song_id"))
 

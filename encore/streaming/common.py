@@ -29,7 +29,9 @@ def read_batches(spark: SparkSession, root: str, schema: str, before: int | None
     with the ``batch_id`` column; no rows when nothing was written yet."""
     try:
         df = spark.read.schema(f"{schema}, {BATCH} BIGINT").parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema}, {BATCH} BIGINT")
     return df if before is None else df.where(F.col(BATCH) < before)
 

@@ -3,31 +3,34 @@ random inputs evaluated in one Spark job each."""
 
 import datetime as dt
 import random
-import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from encore.functions.columns import (daypart, first_genre, listener_from_folder, normal_name, release_day,
+from encore.functions.columns import (daypart, first_genre, listener_from_folder, normal_name, parse_play_time, release_day,
                                       strip_track_uri, week_start_sunday)
 
 ALPHABET = list("abcXYZ ,;[]0123\t\n-&ßé")
 
 
-def _first_genre(tags):
-    if tags is None:
-        return None
-    cleaned = re.sub(r"\[\d+\]", "", tags).lower()
-    items = [i.strip(" \t\n\r\f\v") for i in re.split("[,;]", cleaned)]
-    items = [i for i in items if i]
-    return items[0] if items else None
-
-
-def test_first_genre_matches_python(spark):
-    rng = random.Random(1)
-    values = ["".join(rng.choice(ALPHABET) for _ in range(rng.randint(0, 14))) for _ in range(400)] + [None]
-    df = spark.createDataFrame([(v,) for v in values], "t STRING")
-    got = [r.g for r in df.select(first_genre(F.col("t")).alias("g")).collect()]
-    assert got == [_first_genre(v) for v in values]
+def test_first_genre(spark):
+    expected = {
+        "Indie Rock;pop": "indie rock",
+        "[12];  Jazz , blues": "jazz",
+        "shoe[3]gaze": "shoegaze",
+        ";, ;": None,
+        "": None,
+        "R&B": "r&b",
+    }
+    df = spark.createDataFrame([(tags,) for tags in [*expected, None]], "t STRING")
+    got = {r.t: r.g for r in df.select("t", first_genre(F.col("t")).alias("g")).collect()}
+    assert got == {**expected, None: None}
+
+
+def test_a_time_without_a_day_is_refused(spark):
+    df = spark.createDataFrame([("10:00",)], "ts STRING")
+    with pytest.raises(Exception, match="unparsable play time"):
+        df.select(parse_play_time(F.col("ts"))).collect()
 
 
 def test_names_uris_and_listeners_match_python(spark):

@@ -11,6 +11,7 @@ def test_csv_round_trip_is_lossless(spark, scratch):
         ("c", "NA", "None", "null"),
         ("d", "Ünïcødé ✓", "\\N-ish", ","),
         ("e", None, "", '"'),
+        ("f", "\\N", "\\", "\\\\N"),
     ]
     df = spark.createDataFrame(rows, HEARD_SONGS)
     write_csv(df, f"{scratch}/csv")
@@ -19,7 +20,7 @@ def test_csv_round_trip_is_lossless(spark, scratch):
 
 
 def test_id_lists_round_trip_and_missing_folder(spark, scratch):
-    queue = spark.createDataFrame([("p1", 0, "x"), ("p1", 1, "y"), ("p1", 2, "y"), ("p2", 0, "z")],
+    queue = spark.createDataFrame([("p1", 0, "x"), ("p1", 1, "y"), ("p1", 2, "y"), ("007", 0, "z")],
                                   "playlist_id STRING, pos INT, song_id STRING")
     write_id_lists(queue, f"{scratch}/queue")
     assert rows_of(read_id_lists(spark, f"{scratch}/queue")) == rows_of(queue)
