@@ -141,9 +141,11 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            documents = batch.column("ids").to_pylist()
-            for first, last in _runs([len(d) for d in documents], 4 << 20):
-                part = np.bincount(np.frombuffer(b"".join(documents[first:last]), "<u4"))
+            column = batch.column("ids")
+            offsets = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, 4 * column.offset)
+            ids = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].view("<u4")
+            for first in range(0, len(ids), 1 << 20):
+                part = np.bincount(ids[first : first + (1 << 20)])
                 if len(part) > len(total):
                     total = np.pad(total, (0, len(part) - len(total)))
                 total[: len(part)] += part
