@@ -59,11 +59,14 @@ def insert_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_new_releases(spark: SparkSession, data_dir: str, week_start: str | None = None,
                         strict: bool = False) -> DataFrame:
-    """One weekly run (by default the latest complete week) against the
-    rebuilt catalog."""
+    """One weekly run, by default of the latest week that brought new songs,
+    against the catalog that the weeks before it left."""
     ctx = Context(spark, data_dir)
-    week = week_start or latest_complete_week(ctx)
-    return releases.weekly_new_releases(ctx.base_catalog, ctx.table("followed_artists"),
+    stored = ctx.stored_releases
+    latest = None if week_start else stored.agg(F.max("week_start").cast("string")).first()[0]
+    week = week_start or latest or latest_complete_week(ctx)
+    earlier = stored.where(F.col("week_start") < F.lit(week).cast("date")).select(ctx.base_catalog.columns)
+    return releases.weekly_new_releases(ctx.base_catalog.unionByName(earlier), ctx.table("followed_artists"),
                                         ctx.table("album_responses"), ctx.table("album_track_responses"),
                                         week, strict)
 

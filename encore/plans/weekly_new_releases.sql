@@ -1,8 +1,6 @@
--- The latest complete weekly run against the rebuilt catalog.
--- needs: artist_album_rows, album_track_items, base_catalog
-WITH wk AS (
-  SELECT DATE '2025-03-09' + 7 * CAST(floor((CAST(max(timezone('UTC', fetched_at)) AS DATE) - DATE '2025-03-09') / 7) AS INTEGER) - 7 AS s
-  FROM album_responses),
+-- The weekly run of the latest week that brought new songs, against the catalog left by earlier weeks.
+-- needs: artist_album_rows, album_track_items, base_catalog, backfill_release_weeks
+WITH wk AS (SELECT max(week_start) AS s FROM backfill_release_weeks),
 win AS (
   SELECT DISTINCT a.artist_id, a.album_id, a.album_name, a.release_date
   FROM artist_album_rows a, wk
@@ -16,4 +14,5 @@ SELECT song_id, song_name, artist_id, album, album_id, duration_ms, explicit, po
        is_listened_before
 FROM tracks
 WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM base_catalog)
+  AND song_id NOT IN (SELECT b.song_id FROM backfill_release_weeks b, wk WHERE b.week_start < wk.s)
 QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY release_date, album_id, track_pos, song_name, artist_id) = 1
