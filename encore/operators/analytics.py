@@ -80,3 +80,30 @@ def genre_catalog_summary(songs: DataFrame, artists: DataFrame, genre_labels: Da
             .groupBy("genre_name")
             .agg(F.countDistinct("artist_id").alias("artists"), F.count(F.lit(1)).alias("songs"),
                  F.count_if(heard).alias("heard_songs"), F.count_if(~heard).alias("unheard_songs")))
+
+
+def group_listening_overlap(requests: DataFrame, listener_songs: DataFrame) -> DataFrame:
+    """Per group and pair of its members: songs both played, and the share of
+    each one's plays on them.
+
+    Takes the play counts per (listener, song_id). Each pair is worked out once,
+    however many groups and requests it appears in; a pair without shared songs
+    has zeros. Names that no listener has are left out."""
+    totals = listener_songs.groupBy("listener").agg(F.sum("plays").alias("total"))
+    names = requests.select("group_id", F.explode("members").alias("name"))
+    trimmed = F.regexp_replace("name", r"(?U)^\s+|\s+$", "").alias("listener")
+    members = names.select("group_id", trimmed).distinct().join(totals, "listener")
+    a = members.select("group_id", F.col("listener").alias("listener_a"), F.col("total").alias("total_a"))
+    b = members.select("group_id", F.col("listener").alias("listener_b"), F.col("total").alias("total_b"))
+    pairs = a.join(b, "group_id").where("listener_a < listener_b")
+    played = listener_songs.select("listener", "song_id", "plays")
+    shared = (pairs.select("listener_a", "listener_b").distinct()
+              .join(played.toDF("listener_a", "song_id", "plays_a"), "listener_a")
+              .join(played.toDF("listener_b", "song_id", "plays_b"), ["listener_b", "song_id"])
+              .groupBy("listener_a", "listener_b")
+              .agg(F.count("*").alias("songs"), F.sum("plays_a").alias("on_a"), F.sum("plays_b").alias("on_b")))
+    none = F.lit(0)
+    return pairs.join(shared, ["listener_a", "listener_b"], "left").select(
+        "group_id", "listener_a", "listener_b", F.coalesce("songs", none).alias("shared_songs"),
+        (F.coalesce("on_a", none) / F.col("total_a")).alias("share_a"),
+        (F.coalesce("on_b", none) / F.col("total_b")).alias("share_b"))

@@ -85,6 +85,14 @@ def group_shared_artists(spark: SparkSession, data_dir: str, members: Sequence[s
     return analytics.group_shared_artists(ctx.artist_plays, ctx.members(members))
 
 
+def group_listening_overlap(spark: SparkSession, data_dir: str,
+                            *, warehouse: str | None = None) -> DataFrame:
+    """Per pair of members of each requesting group, how much of their listening
+    they share: how far one playlist can please both."""
+    ctx = Context(spark, data_dir, warehouse=warehouse)
+    return analytics.group_listening_overlap(ctx.table("group_requests"), ctx.listener_songs)
+
+
 def heard_unheard_by_artist(spark: SparkSession, data_dir: str,
                             *, warehouse: str | None = None) -> DataFrame:
     """Per catalog artist: heard and unheard songs, the supply for discovery."""

@@ -52,3 +52,33 @@ def test_requests_without_members(spark):
                                       ("r2", "g", None, "night", "pop", True, False, 1, ts("2025-01-01", 0))], REQ)
     got = rows_of(groups.validate_group_requests(requests, plays, labels))
     assert got == [("r1", False, "no_known_member", 0), ("r2", False, "no_known_member", 0)]
+
+
+def test_listening_overlap_of_pairs(spark):
+    from encore.operators.analytics import group_listening_overlap
+    requests = spark.createDataFrame(
+        [("g1", [" ann ", "bob", "Bob", None]), ("g1", ["cat", "ann"]), ("g2", ["bob", "ann"])],
+        "group_id STRING, members ARRAY<STRING>")
+    plays = spark.createDataFrame([("ann", "s1", 3), ("ann", "s2", 1), ("bob", "s1", 2), ("cat", "s3", 5)],
+                                  "listener STRING, song_id STRING, plays BIGINT")
+    got = sorted(tuple(r) for r in group_listening_overlap(requests, plays).collect())
+    assert got == [("g1", "ann", "bob", 1, 0.75, 1.0), ("g1", "ann", "cat", 0, 0.0, 0.0),
+                   ("g1", "bob", "cat", 0, 0.0, 0.0), ("g2", "ann", "bob", 1, 0.75, 1.0)]
+
+
+def test_run_folders_need_shared_storage_on_a_cluster():
+    from types import SimpleNamespace
+
+    import pytest
+
+    from encore.session import checkpoint_root
+
+    def session(master, warehouse):
+        settings = {"spark.sql.warehouse.dir": warehouse}
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)),
+                               sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    assert checkpoint_root(session("local[4]", "file:/tmp/wh")) == "file:/tmp/wh"
+    assert checkpoint_root(session("yarn", "hdfs:///wh/")) == "hdfs:///wh"
+    with pytest.raises(RuntimeError, match="share"):
+        checkpoint_root(session("yarn", "file:/tmp/wh"))
