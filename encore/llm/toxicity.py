@@ -32,22 +32,13 @@ NEAR = 5
 BEGINNINGS = (4, 5, 6)
 _WORD = re.compile(r"[^\W\d_]+")
 _OBFUSCATED = re.compile(r"[^\W\d_][\d@$*#]+[^\W\d_]")
-# Common insults, counted from the start; the rest of the lexicon is learned.
-_INSULTS = (
-    "idiot idiots idiotic moron morons stupid dumb loser losers scum trash garbage pathetic worthless disgusting clown "
-    "imbecile fool ugly filth vermin crap bastard bitch asshole jerk retard freak "
-    "dummkopf arschloch abschaum trottel depp wichser hurensohn "
-    "connard connasse imbécile crétin abruti ordure salaud salope "
-    "idiota imbécil estúpido estúpida basura gilipollas cabrón puta"
-).split()
 # Second person pronouns in English, German, French and Spanish.
 _YOU = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous votre tú ti usted ustedes vosotros".split())
 
 
 def toxic_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Words, and word beginnings marked with ``*``, with the logarithm of how much
-    more frequent they are in toxic documents (``text``, ``toxic``); common insults
-    are always among them."""
+    more frequent they are in toxic documents (``text``, ``toxic``)."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0)))
     starts = [F.transform(words, lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in BEGINNINGS]
     terms = labelled.select("toxic", F.explode(F.array_distinct(F.concat(words, *starts))).alias("term"))
@@ -57,7 +48,7 @@ def toxic_lexicon(labelled: DataFrame) -> dict[str, float]:
     found = terms.groupBy("term").agg(toxic.alias("toxic"), other.alias("other")).where(F.col("toxic") >= max(3, all_toxic / 200))
     found = found.withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
     best = found.orderBy(F.desc(F.col("toxic") * F.log("ratio")), "term").limit(LEXICON_TERMS)
-    return dict.fromkeys(_INSULTS, 2 * STRONG) | {row.term: math.log(row.ratio) for row in best.collect()}
+    return {row.term: math.log(row.ratio) for row in best.collect()}
 
 
 def _features(text: str, weights: dict[str, float], lexicon: dict[str, float]) -> list[float]:
