@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from encore.operators.features import listener_song_plays, pivot_members
@@ -107,3 +107,58 @@ def group_listening_overlap(requests: DataFrame, listener_songs: DataFrame) -> D
         "group_id", "listener_a", "listener_b", F.coalesce("songs", none).alias("shared_songs"),
         (F.coalesce("on_a", none) / F.col("total_a")).alias("share_a"),
         (F.coalesce("on_b", none) / F.col("total_b")).alias("share_b"))
+
+
+# A longer pause between two plays starts a new listening session.
+SESSION_GAP_MINUTES = 30
+
+
+def listener_session_lengths(timed: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions of each listener and their median length in minutes, from
+    (listener, played_at, ms_played) rows.
+
+    Plays are cut into sessions month by month, so a listener who holds most of
+    the history is spread over tasks. Only the first and last session of each
+    month can continue in another one, and only those are compared across months.
+    """
+    gap = gap_minutes * 60_000_000
+    plays = (timed.select("listener", F.unix_micros("played_at").alias("end"), F.trunc("played_at", "month").alias("month"),
+                          (F.unix_micros("played_at") - 1000 * F.coalesce("ms_played", F.lit(0))).alias("begin"))
+             .groupBy("listener", "month", "end").agg(F.min("begin").alias("begin")))
+    in_month = Window.partitionBy("listener", "month")
+    parts = (_numbered_sessions(plays, in_month, "end", "end", gap)
+             .groupBy("listener", "month", "session")
+             .agg(F.min("begin").alias("begin"), F.min("end").alias("first_end"), F.max("end").alias("last_end"))
+             .withColumn("last_session", F.max("session").over(in_month)))
+    at_edge = (F.col("session") == 1) | (F.col("session") == F.col("last_session"))
+    edges = parts.where(at_edge).select("listener", "begin", "first_end", "last_end")
+    merged = (_numbered_sessions(edges, Window.partitionBy("listener"), "first_end", "last_end", gap)
+              .groupBy("listener", "session").agg(F.min("begin").alias("begin"), F.max("last_end").alias("last_end")))
+    whole = (parts.where(~at_edge).select("listener", "begin", "last_end")
+             .unionByName(merged.select("listener", "begin", "last_end")))
+    minutes = F.median(F.col("last_end") - F.col("begin")) / 60_000_000
+    return whole.groupBy("listener").agg(F.count(F.lit(1)).alias("sessions"), minutes.alias("median_minutes"))
+
+
+def _numbered_sessions(rows: DataFrame, group: WindowSpec, first: str, last: str, gap: int) -> DataFrame:
+    """Number the sessions of each group from 1: one starts where ``first`` lies more
+    than ``gap`` after ``last`` of the row before."""
+    in_order = group.orderBy(first)
+    starts = F.coalesce(F.col(first) - F.lag(last).over(in_order) > gap, F.lit(True))
+    return (rows.withColumn("starts", starts.cast("int"))
+            .withColumn("session", F.sum("starts").over(in_order)).drop("starts"))
+
+
+def listener_year_review(timed: DataFrame) -> DataFrame:
+    """Per listener and UTC year: plays, minutes, songs, songs first played that
+    year and the most played song (ties: smallest id). Rows equal in listener, time
+    and song are one play, as long as the longest of them."""
+    once = timed.groupBy("listener", "played_at", "song_id").agg(F.max("ms_played").alias("ms"))
+    per_song = (once.groupBy("listener", "song_id", F.year("played_at").alias("year"))
+                .agg(F.count(F.lit(1)).alias("plays"), F.sum("ms").alias("ms")))
+    first_year = F.min("year").over(Window.partitionBy("listener", "song_id"))
+    top = F.min(F.struct(-F.col("plays"), "song_id"))
+    return (per_song.withColumn("is_new", (F.col("year") == first_year).cast("int"))
+            .groupBy("listener", "year")
+            .agg(F.sum("plays").alias("plays"), (F.coalesce(F.sum("ms"), F.lit(0)) / 60_000).alias("minutes"),
+                 F.count(F.lit(1)).alias("songs"), F.sum("is_new").alias("new_songs"), top["song_id"].alias("top_song_id")))

@@ -32,6 +32,25 @@ def drop_reason(source_path: Column, track_uri: Column) -> Column:
             .otherwise(F.lit("kept")))
 
 
+def _kept(raw: DataFrame) -> DataFrame:
+    """Export rows that pass the cleaning rules."""
+    parts, file_name = _path_parts(F.col("source_path"))
+    # A conjunction, so the NOT NULL test on the URI reaches the Parquet scan.
+    return raw.where((F.size(parts) == 2) & file_name.contains("audio") & file_name.endswith(".json")
+                     & F.col("spotify_track_uri").isNotNull())
+
+
+def _listener() -> Column:
+    return listener_from_folder(F.split(F.col("source_path"), "/", -1).getItem(0))
+
+
+def timed_plays(raw: DataFrame) -> DataFrame:
+    """Who played which song until when and for how long: listener, played_at,
+    song_id, ms_played of every clean play, repeats kept."""
+    return _kept(raw).select(_listener().alias("listener"), parse_play_time(F.col("ts")).alias("played_at"),
+                             strip_track_uri(F.col("spotify_track_uri")).alias("song_id"), "ms_played")
+
+
 def clean_history(raw: DataFrame) -> DataFrame:
     """Clean plays: one row per kept export row, repeats kept.
 
@@ -39,19 +58,14 @@ def clean_history(raw: DataFrame) -> DataFrame:
     'spotify:track:', played_at the parsed UTC time (bad text fails the job);
     names are copied unchanged and a NULL skipped stays NULL.
     """
-    parts, file_name = _path_parts(F.col("source_path"))
-    # A conjunction, so the NOT NULL test on the URI reaches the Parquet scan.
-    kept = raw.where((F.size(parts) == 2) & file_name.contains("audio") & file_name.endswith(".json")
-                     & F.col("spotify_track_uri").isNotNull())
-    folder = F.split(F.col("source_path"), "/", -1).getItem(0)
-    return kept.select(
+    return _kept(raw).select(
         parse_play_time(F.col("ts")).alias("played_at"),
         strip_track_uri(F.col("spotify_track_uri")).alias("song_id"),
         F.col("master_metadata_track_name").alias("song_name"),
         F.col("master_metadata_album_artist_name").alias("artist"),
         F.col("master_metadata_album_album_name").alias("album"),
         F.col("skipped"),
-        listener_from_folder(folder).alias("listener"),
+        _listener().alias("listener"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.columns import release_day, week_start_sunday
@@ -69,15 +69,17 @@ def album_track_items(album_track_responses: DataFrame, limit: int = ITEM_LIMIT)
 
 def release_tracks(window_albums: DataFrame, album_track_responses: DataFrame,
                    limit: int = ITEM_LIMIT) -> DataFrame:
-    """Catalog rows for the tracks of windowed albums, marked unheard."""
+    """Catalog rows for the tracks of windowed albums, marked unheard; week_start
+    is kept where the albums have one."""
     items = album_track_items(album_track_responses, limit)
+    week = [c for c in window_albums.columns if c == "week_start"]
     return (window_albums.join(items, "album_id")
             .select(F.col("t.id").alias("song_id"), F.col("t.name").alias("song_name"),
                     "artist_id", F.col("album_name").alias("album"), "album_id",
                     F.col("t.duration_ms").alias("duration_ms"), F.col("t.explicit").alias("explicit"),
                     F.col("t.popularity").alias("popularity"), "release_date",
                     F.lit(False).alias("is_listened_before"),
-                    F.col("track_pos").cast("int").alias("track_pos")))
+                    F.col("track_pos").cast("int").alias("track_pos"), *week))
 
 
 def first_per_song(incoming: DataFrame, order: list[str]) -> DataFrame:
@@ -127,9 +129,8 @@ def weekly_new_releases(catalog: DataFrame, followed: DataFrame, album_responses
     return insert_new_songs(catalog, tracks)
 
 
-def backfill_release_tracks(followed: DataFrame, album_responses: DataFrame,
-                            album_track_responses: DataFrame, since: str = BACKFILL_SINCE) -> DataFrame:
-    """Release tracks of every weekly run since ``since``, with week_start.
+def backfill_albums(followed: DataFrame, album_responses: DataFrame, since: str = BACKFILL_SINCE) -> DataFrame:
+    """Albums of every weekly run since ``since``, with week_start.
 
     Each listing belongs to the run whose week ends on its fetch day, when
     that day is a week end of the schedule; every such run ends on or before
@@ -140,17 +141,15 @@ def backfill_release_tracks(followed: DataFrame, album_responses: DataFrame,
             .withColumn("_end", F.to_date(F.col("fetched_at")))
             .where((F.col("_end") >= first_end) & (F.pmod(F.datediff(F.col("_end"), first_end), F.lit(7)) == 0))
             .withColumn("week_start", F.date_sub(F.col("_end"), 7)))
-    windowed = (rows.where((F.col("release_date") >= F.col("week_start").cast("string"))
-                           & (F.col("release_date") < F.col("_end").cast("string")))
-                .select("week_start", "artist_id", "album_id", "album_name", "release_date").distinct())
-    items = album_track_items(album_track_responses)
-    return (windowed.join(items, "album_id")
-            .select(F.col("t.id").alias("song_id"), F.col("t.name").alias("song_name"),
-                    "artist_id", F.col("album_name").alias("album"), "album_id",
-                    F.col("t.duration_ms").alias("duration_ms"), F.col("t.explicit").alias("explicit"),
-                    F.col("t.popularity").alias("popularity"), "release_date",
-                    F.lit(False).alias("is_listened_before"),
-                    F.col("track_pos").cast("int").alias("track_pos"), "week_start"))
+    return (rows.where((F.col("release_date") >= F.col("week_start").cast("string"))
+                       & (F.col("release_date") < F.col("_end").cast("string")))
+            .select("week_start", "artist_id", "album_id", "album_name", "release_date").distinct())
+
+
+def backfill_release_tracks(followed: DataFrame, album_responses: DataFrame,
+                            album_track_responses: DataFrame, since: str = BACKFILL_SINCE) -> DataFrame:
+    """Release tracks of every weekly run since ``since``, with week_start."""
+    return release_tracks(backfill_albums(followed, album_responses, since), album_track_responses)
 
 
 def backfill_release_weeks(catalog: DataFrame, followed: DataFrame, album_responses: DataFrame,
@@ -174,3 +173,28 @@ def weekly_release_summary(assigned: DataFrame) -> DataFrame:
     """Per release week: distinct artists and albums."""
     return (assigned.groupBy("week_start")
             .agg(F.countDistinct("artist_id").alias("artists"), F.count(F.lit(1)).alias("albums")))
+
+
+def release_catalog_growth(catalog: DataFrame, inserted: DataFrame, followed: DataFrame, album_responses: DataFrame,
+                           album_track_responses: DataFrame, since: str = BACKFILL_SINCE) -> DataFrame:
+    """Per weekly run, also one that finds nothing: songs inserted, songs the catalog
+    already held, albums without a usable track listing, and songs in the catalog
+    afterwards. ``inserted`` are the rows of ``backfill_release_weeks`` on ``catalog``."""
+    last_start = F.date_sub(F.max(F.to_date("fetched_at")), 7)
+    due = F.when(last_start >= F.lit(since).cast("date"),
+                 F.sequence(F.lit(since).cast("date"), last_start, F.expr("interval 7 days")))
+    weeks = album_responses.agg(due.alias("weeks")).select(F.explode("weeks").alias("week_start"))
+    albums = backfill_albums(followed, album_responses, since)
+    found = (release_tracks(albums, album_track_responses).groupBy("week_start")
+             .agg(F.countDistinct("song_id").alias("found")))
+    listed = usable(album_track_responses).select("album_id").distinct()
+    missing = (albums.join(listed, "album_id", "left_anti").groupBy("week_start")
+               .agg(F.countDistinct("album_id").alias("albums_without_tracks")))
+    added = inserted.groupBy("week_start").agg(F.count(F.lit(1)).alias("songs_inserted"))
+    counts = (weeks.join(found, "week_start", "left").join(missing, "week_start", "left")
+              .join(added, "week_start", "left").na.fill(0))
+    at_start = catalog.agg(F.countDistinct("song_id")).first()[0]
+    # One row per week: small enough for one ordered pass.
+    grown = F.sum("songs_inserted").over(Window.orderBy("week_start"))
+    return counts.select("week_start", "songs_inserted", (F.col("found") - F.col("songs_inserted")).alias("songs_present"),
+                         "albums_without_tracks", (grown + at_start).alias("catalog_songs"))

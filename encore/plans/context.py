@@ -59,6 +59,10 @@ class Context:
     def clean(self) -> DataFrame:
         return history.clean_history(self.table("listening_history"))
 
+    @cached_property
+    def timed_plays(self) -> DataFrame:
+        return history.timed_plays(self.table("listening_history"))
+
     @cached_property
     def plays(self) -> DataFrame:
         return self._layer("plays", lambda: history.play_facts(self.clean))

@@ -103,3 +103,13 @@ def genre_catalog_summary(spark: SparkSession, data_dir: str,
                           *, warehouse: str | None = None) -> DataFrame:
     ctx = Context(spark, data_dir, warehouse=warehouse)
     return analytics.genre_catalog_summary(ctx.songs, ctx.artists, ctx.genre_labels)
+
+
+def listener_session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listener: listening sessions (split at pauses over 30 minutes) and their median length."""
+    return analytics.listener_session_lengths(Context(spark, data_dir).timed_plays)
+
+
+def listener_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's year in review: time, songs, discoveries and the song of the year."""
+    return analytics.listener_year_review(Context(spark, data_dir).timed_plays)

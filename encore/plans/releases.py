@@ -76,6 +76,13 @@ def backfill_release_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return Context(spark, data_dir).stored_releases
 
 
+def release_catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each weekly run added to the catalog and what it missed, to monitor the weekly job."""
+    ctx = Context(spark, data_dir)
+    return releases.release_catalog_growth(ctx.base_catalog, ctx.stored_releases, ctx.table("followed_artists"),
+                                           ctx.table("album_responses"), ctx.table("album_track_responses"))
+
+
 def release_week_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each followed artist's album with the Sunday of its release week."""
     return releases.release_week_assignment(Context(spark, data_dir).album_rows)
