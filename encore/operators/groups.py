@@ -29,24 +29,27 @@ def request_members(requests: DataFrame) -> DataFrame:
             .where(F.col("member").isNotNull()).distinct())
 
 
+def known_members(requests: DataFrame, plays: DataFrame) -> DataFrame:
+    """Distinct (request_id, member) of members with plays."""
+    return request_members(requests).join(plays.select(F.col("listener").alias("member")).distinct(), "member", "left_semi")
+
+
 def validate_group_requests(requests: DataFrame, plays: DataFrame, genre_labels: DataFrame) -> DataFrame:
     """valid, the first rejection reason ('bad_time_of_day', 'unknown_genre',
     'no_known_member') and the number of distinct known members."""
-    listeners = plays.select(F.col("listener").alias("member")).distinct()
-    known = (request_members(requests).join(listeners, "member", "left_semi")
-             .groupBy("request_id").agg(F.count(F.lit(1)).alias("known")))
+    known = (known_members(requests, plays).groupBy("request_id").agg(F.count(F.lit(1)).alias("known")))
     labels = F.broadcast(genre_labels.select(F.col("genre_name").alias("_genre"), F.lit(True).alias("_label")))
     tod = F.lower(strip_space(F.col("time_of_day")))
     genre = F.lower(strip_space(F.col("genre")))
-    known_members = F.coalesce(F.col("known"), F.lit(0)).cast("int")
+    n_known = F.coalesce(F.col("known"), F.lit(0)).cast("int")
     reason = (F.when(~F.coalesce(tod.isin(*TIMES_OF_DAY), F.lit(False)), F.lit("bad_time_of_day"))
               .when(F.col("genre").isNotNull() & F.col("_label").isNull(), F.lit("unknown_genre"))
-              .when(known_members == 0, F.lit("no_known_member")))
+              .when(n_known == 0, F.lit("no_known_member")))
     return (requests.withColumn("_genre", genre)
             .join(labels, "_genre", "left")
             .join(known, "request_id", "left")
             .select("request_id", reason.isNull().alias("valid"), reason.alias("reason"),
-                    known_members.alias("known_members")))
+                    n_known.alias("known_members")))
 
 
 def recommend_for_groups(requests: DataFrame, plays: DataFrame, songs: DataFrame, artists: DataFrame,
@@ -62,8 +65,7 @@ def recommend_for_groups(requests: DataFrame, plays: DataFrame, songs: DataFrame
              .select("request_id", "group_id", F.lower(strip_space(F.col("time_of_day"))).alias("tod"),
                      F.lower(strip_space(F.col("genre"))).alias("genre"), "discovery", "underground",
                      F.coalesce(F.col("seed").cast("string"), F.col("request_id")).alias("seed"), "members"))
-    members = request_members(valid).join(plays.select(F.col("listener").alias("member")).distinct(),
-                                          "member", "left_semi")
+    members = known_members(valid, plays)
     n_members = members.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
 
     if counts is None:
@@ -128,3 +130,18 @@ def recommend_for_groups(requests: DataFrame, plays: DataFrame, songs: DataFrame
                      F.lit("discovery").alias("source")))
     return (familiar.unionByName(fresh).join(valid.select("request_id", "group_id"), "request_id")
             .select("request_id", "group_id", "song_id", "artist_id", "genre_name", "score", "source"))
+
+
+def playlist_outcomes(picks: DataFrame, members: DataFrame, catalog: DataFrame, later_plays: DataFrame) -> DataFrame:
+    """How each request's ``members`` played its picked songs afterwards: plays and
+    skips per (request_id, song_id), 0 for songs nobody played, and whether
+    the ``catalog`` of the pick knew the song as heard."""
+    skips = F.sum(F.coalesce(F.col("skipped"), F.lit(False)).cast("int"))
+    counts = (later_plays.groupBy(F.col("listener").alias("member"), "song_id")
+              .agg(F.count(F.lit(1)).alias("plays"), skips.alias("skips")))
+    played = (picks.select("request_id", "song_id").join(members, "request_id").join(counts, ["member", "song_id"])
+              .groupBy("request_id", "song_id").agg(F.sum("plays").alias("plays"), F.sum("skips").alias("skips")))
+    heard = catalog.select("song_id", F.col("is_listened_before").alias("heard_before"))
+    return (picks.select("request_id", "song_id").join(heard, "song_id").join(played, ["request_id", "song_id"], "left")
+            .select("request_id", "song_id", "heard_before", F.coalesce("plays", F.lit(0)).alias("later_plays"),
+                    F.coalesce("skips", F.lit(0)).alias("later_skips")))

@@ -66,3 +66,15 @@ def playlist_audit(ledger: DataFrame, members: DataFrame) -> DataFrame:
                .withColumn("state", F.lit("missing_from_playlist")))
     extra = mem.join(led, ["playlist_id", "song_id"], "left_anti").withColumn("state", F.lit("not_in_ledger"))
     return missing.unionByName(extra)
+
+
+def group_publications(picks: DataFrame, requests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Songs each group's playlist still needs: (group_id, request_id, song_id), each
+    song with the first request that picked it by (requested_at, request_id). ``ledger``
+    holds the (group_id, song_id) already published."""
+    first = F.min(F.struct("requested_at", "request_id")).alias("first")
+    return (picks.select("group_id", "request_id", "song_id")
+            .join(requests.select("request_id", "requested_at"), "request_id")
+            .groupBy("group_id", "song_id").agg(first)
+            .join(ledger, ["group_id", "song_id"], "left_anti")
+            .select("group_id", F.col("first.request_id").alias("request_id"), "song_id"))

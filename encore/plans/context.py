@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from encore.functions.genre_scorer import Scorer
 from encore.operators import enrich, features, history, releases
 from encore.session import materialize, pin_job_conf
-from encore.sources.tables import read_table
+from encore.sources.tables import current_load, read_releases, read_table
 
 GROUP_SIZE = 3
 
@@ -31,20 +31,25 @@ class Context:
 
     def __init__(self, spark: SparkSession, data_dir: str,
                  make_scorer: Callable[[], Scorer] | None = None, store: bool = True,
-                 warehouse: str | None = None):
+                 warehouse: str | None = None, played_before: str | None = None):
         pin_job_conf(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.make_scorer = make_scorer
         self.store = store
         self.warehouse = warehouse.rstrip("/") if warehouse else None
+        self.played_before = played_before  # leave out plays from this time (UTC) on
         self._features: dict[tuple[str, ...], DataFrame] = {}
 
+    @cached_property
+    def _load(self) -> str:
+        return current_load(self.spark, self.warehouse)
+
     def _layer(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Layer table ``name``: read from the warehouse when one is given,
         otherwise built by ``build``."""
         if self.warehouse:
-            return self.spark.read.parquet(f"{self.warehouse}/{name}")
+            return self.spark.read.parquet(f"{self._load}/{name}")
         return build()
 
     def _stored(self, df: DataFrame, name: str) -> DataFrame:
@@ -57,7 +62,10 @@ class Context:
     # History -------------------------------------------------------------
     @cached_property
     def clean(self) -> DataFrame:
-        return history.clean_history(self.table("listening_history"))
+        clean = history.clean_history(self.table("listening_history"))
+        if self.played_before is None:
+            return clean
+        return clean.where(F.col("played_at") < F.lit(self.played_before).cast("timestamp"))
 
     @cached_property
     def timed_plays(self) -> DataFrame:
@@ -118,9 +126,11 @@ class Context:
 
     @cached_property
     def stored_releases(self) -> DataFrame:
-        return self._layer("releases", lambda: self._stored(releases.backfill_release_weeks(
+        if self.warehouse:
+            return read_releases(self.spark, f"{self.warehouse}/releases")
+        return self._stored(releases.backfill_release_weeks(
             self.base_catalog, self.table("followed_artists"), self.table("album_responses"),
-            self.table("album_track_responses")), "releases"))
+            self.table("album_track_responses")), "releases")
 
     @cached_property
     def songs(self) -> DataFrame:

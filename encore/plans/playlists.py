@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.functions.columns import format_track_uri
 from encore.operators import playlists
 from encore.plans.context import Context
-from encore.session import run_folder
+from encore.plans.recommend import recommend_for_groups
+from encore.session import materialize, run_folder
+from encore.sources.tables import read_or_empty
 
 
 def playlist_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +47,17 @@ def playlist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     return playlists.playlist_audit(ctx.table("playlist_ledger"),
                                     playlists.playlist_members(ctx.table("playlist_pages")))
+
+
+def publish_group_playlists(spark: SparkSession, data_dir: str, ledger_dir: str | None = None, *,
+                            warehouse: str | None = None) -> DataFrame:
+    """Recommend songs for every valid group request and publish those the group's
+    playlist lacks: track URIs with the request that added them. They are appended to
+    the ledger at ``ledger_dir``, so publishing the same picks again adds nothing."""
+    ledger_dir = ledger_dir or run_folder(spark, "group_ledger")
+    picks = recommend_for_groups(spark, data_dir, warehouse=warehouse)
+    ledger = read_or_empty(spark, ledger_dir, "group_id STRING, song_id STRING")
+    requests = Context(spark, data_dir).table("group_requests")
+    new = materialize(playlists.group_publications(picks, requests, ledger), "group_publications")
+    new.select("group_id", "song_id").write.mode("append").parquet(ledger_dir)
+    return new.select("group_id", "request_id", format_track_uri(new["song_id"]).alias("track_uri"))

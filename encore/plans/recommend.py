@@ -6,11 +6,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import groups, recommend
 from encore.operators.recommend import DEFAULT_GENRE, DEFAULT_SEED, DEFAULT_TIME_OF_DAY
 from encore.plans.context import Context
-from encore.session import run_folder
+from encore.session import materialize, run_folder
 
 
 def filter_candidates(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None,
@@ -103,3 +104,14 @@ def recommend_for_groups(spark: SparkSession, data_dir: str, *, warehouse: str |
     ctx = Context(spark, data_dir, warehouse=warehouse)
     return groups.recommend_for_groups(ctx.table("group_requests"), ctx.plays, ctx.songs, ctx.artists,
                                        ctx.genre_labels, ctx.listener_songs)
+
+
+def playlist_backtest(spark: SparkSession, data_dir: str, cut_off: str = "2025-01-01") -> DataFrame:
+    """Pick every group's playlist from the plays before ``cut_off`` (UTC), then count how
+    often its members played and skipped those songs from then on."""
+    past = Context(spark, data_dir, played_before=cut_off)
+    requests = past.table("group_requests")
+    picks = materialize(groups.recommend_for_groups(requests, past.plays, past.songs, past.artists, past.genre_labels,
+                                                    past.listener_songs), "backtest_picks")
+    later = Context(spark, data_dir).plays.where(F.col("played_at") >= F.lit(cut_off).cast("timestamp"))
+    return groups.playlist_outcomes(picks, groups.known_members(requests, past.listener_songs), past.songs, later)

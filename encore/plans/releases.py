@@ -4,14 +4,15 @@ weeks, release tracks, and insertion into the catalog."""
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import releases
 from encore.plans.context import Context
+from encore.schemas import SONG_COLUMNS
 from encore.session import materialize, run_folder
+from encore.sources.tables import append_releases
 
 
 def artist_album_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +105,11 @@ def run_weekly_release_job(spark: SparkSession, data_dir: str, songs_dir: str, r
                                             ctx.table("album_track_responses"), week_start)
     if strict and tracks.isEmpty():
         raise releases.NoNewReleases(f"no release tracks for the week starting {week_start}")
-    # Each run stores its own copy of the week's rows; rows repeated across
-    # runs are harmless, since re-applying releases inserts a song id once.
-    week_dir = f"{releases_dir.rstrip('/')}/week_start={week_start}/run={uuid.uuid4().hex}"
-    tracks.drop("track_pos").write.parquet(week_dir)
-    inserted = releases.insert_new_songs(catalog, spark.read.parquet(week_dir))
+    firsts = releases.first_per_song(tracks, ["release_date", "album_id", "track_pos"]).select(*SONG_COLUMNS)
+    found = materialize(firsts.withColumn("week_start", F.lit(week_start).cast("date")), "week_releases")
+    # Rows repeated across runs are harmless: re-applying releases inserts a song id once.
+    append_releases(found, releases_dir)
+    inserted = releases.insert_new_songs(catalog, found.drop("week_start"))
     staged = run_folder(spark, "weekly_insert")
     inserted.write.parquet(staged)
     spark.read.parquet(staged).write.mode("append").parquet(songs_dir)

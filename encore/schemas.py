@@ -37,6 +37,18 @@ CLEAN_PLAYS = (
 PLAYS = "played_at TIMESTAMP, song_id STRING, listener STRING, skipped BOOLEAN"
 HEARD_SONGS = "song_id STRING, song_name STRING, artist STRING, album STRING"
 
+# Prepared datasets that can be loaded from CSV, by table name.
+BULK_TABLES = {
+    "artists": "artist STRING",
+    "listening_records": PLAYS,
+    "genres": "artist STRING, genres STRING, main_genre STRING, predicted_genre STRING",
+    "songs_incomplete": HEARD_SONGS,
+    "expanded_song_dataset": (
+        "song_id STRING, song_name STRING, artist STRING, album STRING, album_id STRING, duration_ms BIGINT, "
+        "explicit BOOLEAN, popularity INT, release_date STRING"
+    ),
+}
+
 SONG_COLUMNS = [
     "song_id", "song_name", "artist_id", "album", "album_id", "duration_ms",
     "explicit", "popularity", "release_date", "is_listened_before",

@@ -21,6 +21,7 @@ _COMMON = {
     "nullValue": NULL_TOKEN,
     "emptyValue": "",
     "encoding": "UTF-8",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 

@@ -82,3 +82,22 @@ def test_run_folders_need_shared_storage_on_a_cluster():
     assert checkpoint_root(session("yarn", "hdfs:///wh/")) == "hdfs:///wh"
     with pytest.raises(RuntimeError, match="share"):
         checkpoint_root(session("yarn", "file:/tmp/wh"))
+
+
+def test_a_group_gets_each_song_once_from_its_first_request(spark):
+    from encore.operators.playlists import group_publications
+    picks = spark.createDataFrame([("g", "r2", "a"), ("g", "r1", "a"), ("g", "r1", "b"), ("h", "r3", "a"), ("g", "r2", "c")],
+                                  "group_id STRING, request_id STRING, song_id STRING")
+    requests = spark.createDataFrame([("r1", 2), ("r2", 1), ("r3", 3)], "request_id STRING, requested_at INT")
+    ledger = spark.createDataFrame([("g", "c")], "group_id STRING, song_id STRING")
+    assert rows_of(group_publications(picks, requests, ledger)) == [("g", "r1", "b"), ("g", "r2", "a"), ("h", "r3", "a")]
+
+
+def test_outcomes_count_later_plays_of_members_only(spark):
+    from encore.operators.groups import playlist_outcomes
+    picks = spark.createDataFrame([("r", "a"), ("r", "b")], "request_id STRING, song_id STRING")
+    members = spark.createDataFrame([("r", "ann"), ("r", "bob")], "request_id STRING, member STRING")
+    catalog = spark.createDataFrame([("a", True), ("b", False)], "song_id STRING, is_listened_before BOOLEAN")
+    plays = spark.createDataFrame([("ann", "a", True), ("ann", "a", None), ("bob", "a", False), ("zoe", "a", True), ("zoe", "b", True)],
+                                  "listener STRING, song_id STRING, skipped BOOLEAN")
+    assert rows_of(playlist_outcomes(picks, members, catalog, plays)) == [("r", "a", True, 3, 1), ("r", "b", False, 0, 0)]

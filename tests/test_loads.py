@@ -3,7 +3,8 @@ import os
 
 from encore.operators import releases
 from encore.plans.context import Context
-from encore.plans.loads import full_history_load, full_history_load_from_exports
+from encore.plans.loads import full_history_load, full_history_load_from_exports, load_history, store_release_weeks
+from encore.sources.tables import current_load, read_releases, read_table
 from encore.sources.streams import read_folder_stream
 from encore.streaming import releases as stream_releases
 from tests.conftest import rows_of
@@ -13,13 +14,28 @@ def test_full_load_writes_every_table(spark, scratch, data_root):
     data = os.path.join(data_root, "sf0.001")
     songs = full_history_load(spark, data, f"{scratch}/wh")
     assert rows_of(songs) == rows_of(Context(spark, data).songs)
-    for table in ("plays", "heard_songs", "artist_tags", "artist_genres", "track_metadata", "artists", "genres",
-                  "releases", "songs"):
-        assert spark.read.parquet(f"{scratch}/wh/{table}").columns
-    chunks = sorted(d for d in os.listdir(f"{scratch}/wh/artist_chunks") if d.startswith("chunk_id="))
+    load = current_load(spark, f"{scratch}/wh")
+    for table in ("clean_plays", "plays", "heard_songs", "artist_tags", "artist_genres", "track_metadata", "artists", "genres",
+                  "songs"):
+        assert spark.read.parquet(f"{load}/{table}").columns
+    assert read_releases(spark, f"{scratch}/wh/releases").columns
+    chunks = sorted(d for d in os.listdir(f"{load}/artist_chunks") if d.startswith("chunk_id="))
     assert chunks[0] == "chunk_id=0"
 
 
+def test_a_second_load_replaces_the_first_and_keeps_stored_releases(spark, scratch, data_root):
+    data, warehouse = os.path.join(data_root, "sf0.001"), f"{scratch}/wh"
+    rows = read_table(spark, data, "listening_history")
+    load_history(spark, rows.where("ts < '2025'"), data, warehouse, weekly_runs=False)
+    stored = rows_of(store_release_weeks(spark, data, warehouse))
+    assert rows_of(store_release_weeks(spark, data, warehouse)) == stored  # nothing is stored twice
+    for _ in range(2):
+        songs = load_history(spark, rows, data, warehouse, weekly_runs=False)
+        assert rows_of(songs) == rows_of(Context(spark, data).songs)
+    plays = spark.read.parquet(f"{current_load(spark, warehouse)}/plays")
+    assert rows_of(plays) == rows_of(Context(spark, data).plays)
+
+
 def test_load_from_export_files_quarantines_bad_files(spark, scratch, data_root):
     data = os.path.join(data_root, "sf0.001")
     history = spark.read.parquet(f"{data}/listening_history.parquet").where("source_path LIKE '%/%'").limit(50).collect()
@@ -36,9 +52,10 @@ def test_load_from_export_files_quarantines_bad_files(spark, scratch, data_root)
     with open(f"{root}/Broken Export zed/Streaming_Audio_0.json", "w") as f:
         f.write('[{"ts": "2024-01-01T00:00:00Z", "spotify_track_uri": ')  # deliberately truncated for the test
     full_history_load_from_exports(spark, root, data, f"{scratch}/wh")
-    assert rows_of(spark.read.parquet(f"{scratch}/wh/quarantine"), "source_path") == [
+    load = current_load(spark, f"{scratch}/wh")
+    assert rows_of(spark.read.parquet(f"{load}/quarantine"), "source_path") == [
         ("Broken Export zed/Streaming_Audio_0.json",)]
-    plays = spark.read.parquet(f"{scratch}/wh/plays")
+    plays = spark.read.parquet(f"{load}/plays")
     assert plays.where("listener = 'zed'").count() == 0 and plays.count() > 0
 
 
