@@ -44,11 +44,25 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _trimmed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word ranges without the punctuation at their edges; words of nothing else go."""
+    solid = (data >= 128) | ((data | 32) >= 97) & ((data | 32) <= 122) | (data >= 48) & (data <= 57)
+    signs = np.flatnonzero(data[:-1] == 0xC2)  # U+0080 to U+00BF
+    solid[signs] = solid[signs + 1] = False
+    signs = np.flatnonzero((data[:-2] == 0xE2) & ((data[1:-1] == 0x80) | (data[1:-1] == 0x81)))  # dashes and quotes
+    solid[signs] = solid[signs + 1] = solid[signs + 2] = False
+    places = np.flatnonzero(solid)
+    first, last = np.searchsorted(places, starts), np.searchsorted(places, ends)
+    some = first < last
+    return places[first[some]], places[last[some] - 1] + 1
+
+
+def word_hashes(texts: pa.Array, trim: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a text column, and how many words each row has.
 
     Words are runs of bytes other than space and 0x09-0x0D, with A-Z lowered; a
-    null text has none.
+    null text has none. With ``trim``, punctuation at the edges of words is left
+    out, and so are words that consist of it.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
@@ -64,6 +78,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last = np.ones(len(data), bool)
     last[:-1] = first[1:] | ~visible[1:]
     ends = np.flatnonzero(last & visible) + 1
+    if trim:
+        starts, ends = _trimmed(data, starts, ends)
     hashes = np.empty(len(starts), np.uint64)
     for at in range(0, len(starts), _WORDS_AT_ONCE):
         s, e = starts[at : at + _WORDS_AT_ONCE], ends[at : at + _WORDS_AT_ONCE]

@@ -1,15 +1,16 @@
 """Licence notices in documents.
 
-Every window of ``WINDOW`` words, in documents and in the notices alike, gets a
-MinHash signature of its word pairs. Signatures are compared in bands of few rows,
-so a window that equals one of a notice always collides and one with a changed
-word nearly always; the words around a collision are then compared with the whole
-notice by exact containment of its word pairs.
+Every window of ``WINDOW`` words gets a MinHash signature of its word pairs, and so
+does the window of each known notice that holds its first deciding phrase.
+Signatures are compared in bands of few rows, so equal windows always collide. The
+words around a collision are then compared with the whole notice by exact
+containment of its word pairs, and must hold all its deciding phrases. Punctuation
+at the edges of words is ignored throughout.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,24 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.arrays import mix, text_slices, word_hashes
+from encore.llm.license_notices import Notice, known_notices
 
-WINDOW = 5
+WINDOW = 4
 BANDS = 6
 ROWS = 2
 LEAST_CONTAINED = 0.8
-# Usual wording of licence notices, by licence.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-)
+NOTICES = known_notices(WINDOW)
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
@@ -55,55 +45,99 @@ def _band_keys(pairs: np.ndarray) -> np.ndarray:
     return keys
 
 
-@lru_cache(maxsize=4)
-def _templates(notices: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, np.ndarray, list[tuple[int, np.ndarray]]]:
-    """Sorted band keys of all notices, the notice of each, and the length in words
-    and word pairs of every notice."""
-    keys, owner, sets = [], [], []
-    for i, (_, text) in enumerate(notices):
-        words, _ = word_hashes(pa.array([text]))
-        own = np.unique(_band_keys(_pairs(words)))
-        keys.append(own)
-        owner.append(np.full(len(own), i))
-        sets.append((len(words), np.unique(_pairs(words))))
-    keys, owner = np.concatenate(keys), np.concatenate(owner)
-    order = np.argsort(keys, kind="stable")
-    return keys[order], owner[order], sets
+class _Template:
+    """A notice as word hashes: its word pairs, its deciding phrases, and where its
+    indexed window and its first deciding phrase begin."""
+
+    def __init__(self, words: np.ndarray, phrases: list[bytes]):
+        self.words = words
+        self.length = len(words)
+        self.phrases = phrases
+        self.decides = words.tobytes().index(phrases[0]) // 8
+        self.window = max(0, self.decides + len(phrases[0]) // 8 - WINDOW)
+        self.weight = sum(map(len, phrases)) // 8
 
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        return np.unique(_pairs(self.words))
 
-def find_notices(texts: pa.Array, notices: tuple[tuple[str, str], ...] = NOTICES) -> list[list[dict]]:
-    """The notices in each text: licence, first word and contained share."""
-    keys, owner, sets = _templates(notices)
-    known, out = np.unique(keys), []
+
+@lru_cache(maxsize=4)
+def _templates(notices: tuple[Notice, ...]) -> tuple[np.ndarray, np.ndarray, list[_Template], np.ndarray, np.ndarray]:
+    """Sorted band keys of all notices, the notice of each, the notices, and the last
+    word of each one's first deciding phrase with its distance from the window."""
+    words, counts = word_hashes(pa.array([n.text for n in notices], pa.string()), trim=True)
+    spelled = sorted({phrase for n in notices for phrase in n.deciding})
+    hashes, sizes = word_hashes(pa.array(spelled, pa.string()), trim=True)
+    phrases = {p: part.tobytes() for p, part in zip(spelled, np.split(hashes, np.cumsum(sizes)[:-1]))}
+    texts = np.split(words, np.cumsum(counts)[:-1])
+    templates = [_Template(text, [phrases[p] for p in n.deciding]) for n, text in zip(notices, texts)]
+    windows = np.cumsum(counts) - counts + np.array([t.window for t in templates])
+    keys = _band_keys(_pairs(words))[:, windows].reshape(-1)
+    owner = np.tile(np.arange(len(notices)), BANDS)
+    order = np.argsort(keys, kind="stable")
+    ends = np.array([t.decides + len(t.phrases[0]) // 8 - 1 for t in templates])
+    return keys[order], owner[order], templates, words[np.cumsum(counts) - counts + ends], ends - [t.window for t in templates]
+
+
+def _matched(words: np.ndarray, at: int, template: _Template) -> tuple[int, float] | None:
+    """First word and contained share of a notice whose indexed window is at ``at``."""
+    start = at - template.window
+    decides = start + template.decides
+    if decides < 0 or words[decides : decides + len(template.phrases[0]) // 8].tobytes() != template.phrases[0]:
+        return None
+    slack = template.length // 10  # for words put in
+    low = max(0, start - slack)
+    place = words[low : start + template.length + slack]
+    pairs = _pairs(place)
+    hits = np.isin(pairs, template.pairs)
+    contained = len(np.unique(pairs[hits])) / len(template.pairs)
+    text = place.tobytes()
+    if contained < LEAST_CONTAINED or not all(phrase in text for phrase in template.phrases):
+        return None
+    return low + int(np.argmax(hits)), contained
+
+
+def find_notices(texts: pa.Array, notices: tuple[Notice, ...] = NOTICES) -> list[list[dict]]:
+    """The notices in each text: licence, first word and contained share. Where the
+    deciding words of several overlap, only the one with most of them counts."""
+    keys, owner, templates, decisive, distance = _templates(notices)
+    known, starts = np.unique(keys, return_index=True)
+    starts, out = np.append(starts, len(keys)), []
     for part in text_slices(texts):
-        words, counts = word_hashes(part)
+        words, counts = word_hashes(part, trim=True)
         ends = np.cumsum(counts)
-        pairs = _pairs(words)
-        found: list[dict[tuple[str, int], float]] = [{} for _ in range(len(counts))]
+        found: list[list[tuple]] = [[] for _ in range(len(counts))]
         tried = set()
-        for row in _band_keys(pairs):
+        for row in _band_keys(_pairs(words)):
             near = np.minimum(np.searchsorted(known, row), len(known) - 1)
             for at in np.flatnonzero(known[near] == row).tolist():
                 doc = int(np.searchsorted(ends, at, side="right"))
                 first, last = int(ends[doc] - counts[doc]), int(ends[doc])
-                for i in owner[np.searchsorted(keys, row[at]) : np.searchsorted(keys, row[at], side="right")].tolist():
+                alike = owner[starts[near[at]] : starts[near[at] + 1]]
+                alike = alike[words[np.minimum(at + distance[alike], last - 1)] == decisive[alike]]
+                for i in alike.tolist():
                     if (at, i) in tried:
                         continue
                     tried.add((at, i))
-                    length, own = sets[i]
-                    low, high = max(first, at - length + WINDOW), min(last, at + length)
-                    contained = np.isin(own, pairs[low : high - 1]).mean()
-                    if contained >= LEAST_CONTAINED:
-                        hits = np.flatnonzero(np.isin(pairs[low : high - 1], own))
-                        place = (notices[i][0], low + int(hits[0]) - first)
-                        found[doc][place] = max(found[doc].get(place, 0.0), float(contained))
-        out += [[{"license": k[0], "word": k[1], "contained": v} for k, v in sorted(f.items())] for f in found]
+                    template = templates[i]
+                    if match := _matched(words[first:last], at - first, template):
+                        decides = at - first - template.window + template.decides
+                        place = range(decides, decides + len(template.phrases[0]) // 8)
+                        found[doc].append((-template.weight, -match[1] * template.length, match[0], notices[i].license, match[1], place))
+        for matches in found:
+            best: list[tuple] = []
+            for match in sorted(matches, key=lambda m: m[:4]):
+                if all(match[5].stop <= b[5].start or b[5].stop <= match[5].start for b in best):
+                    best.append(match)
+            out.append([{"license": b[3], "word": b[2], "contained": b[4]} for b in sorted(best, key=lambda b: (b[3], b[2]))])
     return out
 
 
-def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
+def license_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     """``docs`` without ``text`` but with ``notices``: the licence, first word and
-    contained share of each notice found in the whole text.
+    contained share of each notice found in the whole text. Words of punctuation
+    alone are not counted.
 
     Null and empty texts have none. Rows are scanned one by one, so repeated rows
     get equal results; a column named ``notices`` is replaced.

@@ -9,13 +9,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
 from encore.llm.decontamination import benchmark_hits, words_in_spans
 from encore.llm.html_text import extracted_text, main_text
-from encore.llm.license_scan import license_notices
+from encore.llm.license_scan import NOTICES, find_notices, license_notices
 from encore.llm.near_duplicates import near_duplicates, similarity_sketches
 from encore.llm.packing import closest_filling, cut_pieces, pack, sequence_plan
 from encore.llm.quality_classifier import quality_scores
@@ -219,6 +220,38 @@ def test_license_notices(spark, docs, empty):
     assert license_notices(docs).where(F.size("notices") > 0).count() == 0 and license_notices(empty).count() == 0
 
 
+@pytest.mark.parametrize(
+    "text, licenses",
+    [
+        ("Released under the MIT License", ["MIT"]),
+        ("Released under the MIT License, see LICENSE", ["MIT"]),
+        ("Licensed under the MIT License.", ["MIT"]),
+        ("Licensed under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        ("under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License", ["AGPL-3.0"]),
+        ("under the terms of the GNU Lesser General Public\n * License as published by the Free Software Foundation; either\n * version 2.1 of the License", ["LGPL-2.1"]),
+        ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        ("under the terms of the GNU General Public License as published by the Free Software Foundation", ["GPL"]),
+        ("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", ["CC-BY-NC-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License", ["CC-BY-4.0"]),
+        ("Redistribution and use in source and binary forms, with or without modification", ["BSD"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+        ("Released under the MIT License. Licensed under the Apache License, Version 2.0", ["Apache-2.0", "MIT"]),
+        ("Made under the “CC0 1.0” dedication", ["CC0-1.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+        ("He works under the general manager of the public library", []),
+    ],
+)
+def test_license_notices_are_told_apart(text, licenses):
+    for whole in (text, f"Some words before. {text} and some after it"):
+        assert [n["license"] for n in find_notices(pa.array(["", whole, None]))[1]] == licenses
+
+
+def test_bsd_texts_are_told_apart_by_their_clauses():
+    texts = {n.license: n.text for n in NOTICES if n.text.startswith("Redistribution")}
+    assert {name: [n["license"] for n in find_notices(pa.array([text]))[0]] for name, text in texts.items()} == {name: [name] for name in texts}
+
+
 def _labelled(spark, marked, n=900):
     rng = random.Random(8)
     rows = [(i, i % 3 == 0, _words(rng, 40)) for i in range(n)]
