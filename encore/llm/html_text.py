@@ -3,8 +3,9 @@
 Markup is stripped into one line for each block element. The text lengths of each
 ``WINDOW`` successive lines are summed: the sums surge where the article begins
 and dive where it ends. Lines that markup names as navigation, adverts, forms or
-the like weigh nothing, nor do links, and where the found stretch lies in an
-article element, that element's edges are taken as its ends.
+the like weigh nothing, nor do links. All dense stretches belong to the article,
+with the short lines at their edges; where the heaviest one lies in an article
+element, the text of all such elements is the article instead.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ class Line(NamedTuple):
     text: str
     weight: int  # characters outside links; none in parts named as something else
     aside: bool
-    article: int  # number of the enclosing article element, 0 outside
+    article: bool  # whether it lies in an article element
 
 
 def page_lines(page: str) -> list[Line]:
@@ -55,9 +56,9 @@ def page_lines(page: str) -> list[Line]:
     parts: list[str] = []
     linked = 0
     aside = ""  # tag of the part being passed over, and how often it is open
-    depth = article = articles = 0
-    open_articles: list[tuple[str, int]] = []
-    in_link = False
+    depth = 0
+    open_articles: list[bool] = []  # for each, whether it lies in another one
+    article = in_link = False
 
     def end_line() -> None:
         nonlocal linked
@@ -88,17 +89,15 @@ def page_lines(page: str) -> list[Line]:
                 depth -= 1
                 aside = aside if depth else ""
             if tag in _ARTICLE and open_articles:
-                article = open_articles.pop()[1]
+                article = open_articles.pop()
         elif tag == aside:
             depth += 1
         elif tag not in _VOID:
             names = {w for value in _NAMES.findall(token[4]) for w in re.split(r"[^a-z]+", value.lower())}
             named = tag not in ("html", "body") and not names.isdisjoint(_ASIDE_NAMES)
             if tag in _ARTICLE:
-                open_articles.append((tag, article))
-                if not named and not aside:
-                    articles += 1
-                    article = articles
+                open_articles.append(article)
+                article = article or not named and not aside
             if not aside and (tag in _ASIDE or named or tag == "header" and not article):
                 if tag in _INLINE:
                     end_line()
@@ -113,23 +112,30 @@ def main_text(page: str | None) -> str:
     lines = page_lines(page or "")
     sums = [sum(line.weight for line in lines[i : i + WINDOW]) for i in range(len(lines))]
     surge = min(80, max(sums, default=0) / 4)
-    best, start = (0, 0, 0), None
+    stretches, start = [], None
     for i, total in enumerate([*sums, 0]):
         if start is None and total > surge:
             start = i
         elif start is not None and total <= surge / 4:  # the dive: no text to speak of in the lines from here on
-            weight = sum(line.weight for line in lines[start:i])
-            best, start = max(best, (weight, -start, i)), None
-    weight, start, end = best[0], -best[1], best[2]
-    if not weight:
+            stretches.append((start, i))
+            start = None
+    if not stretches:
         return ""
-    found = lines[start:end]
-    by_article: dict[int, int] = {}
-    for line in found:
-        by_article[line.article] = by_article.get(line.article, 0) + line.weight
-    inside = max((n for n in by_article if n), key=by_article.get, default=0)
-    if inside and by_article[inside] > 0:
-        found = [line for line in lines if line.article == inside]
+    first, last = max(stretches, key=lambda s: sum(line.weight for line in lines[s[0] : s[1]]))
+    if any(line.article and line.weight for line in lines[first:last]):
+        found = [line for line in lines if line.article]
+    else:
+        found, end = [], 0
+        for first, last in stretches:
+            while first > end and lines[first - 1].weight:
+                first -= 1
+            while found and not lines[first].weight:  # links between two stretches
+                first += 1
+            found += lines[max(first, end) : last]
+            end = max(end, last)
+            while end < len(lines) and lines[end].weight:
+                found.append(lines[end])
+                end += 1
     return "\n".join(line.text for line in found if not line.aside)
 
 

@@ -220,6 +220,16 @@ def test_license_notices(spark, docs, empty):
     assert license_notices(docs).where(F.size("notices") > 0).count() == 0 and license_notices(empty).count() == 0
 
 
+def test_main_text_keeps_all_parts_of_long_pages():
+    first, second = ([f"Paragraph {i} of the {part} half, long enough to count as text." for i in range(n)] for part, n in (("first", 9), ("second", 5)))
+    html = lambda lines: "".join(f"<p>{line}</p>" for line in lines)
+    links = "".join(f"<p><a href=/{i}>Buy this now</a></p>" for i in range(4))
+    want = "\n".join([*first, *second, "The end."])
+    assert main_text(f"<body><div>{html(first)}{links}{html([*second, 'The end.'])}</div>{links}") == want
+    assert main_text(f"<body><article>{html(first)}</article>{links}<article>{html([*second, 'The end.'])}</article>") == want
+    assert main_text(f"<body><main><h1>Title</h1><article>{html(first)}</article><p>After</p></main>") == "\n".join(["Title", *first, "After"])
+
+
 @pytest.mark.parametrize(
     "text, licenses",
     [
