@@ -1,8 +1,10 @@
 """Rule-based quality filter whose limits follow the corpus.
 
 A few fixed rules catch texts that are junk anywhere. All other limits are fences
-around the quartiles of a measure among documents of the same language and source,
-read from quantile sketches. Sketches merge, so a source with few documents takes
+around the median of a measure among documents of the same language and source,
+read from quantile sketches. The upper fence follows the spread below the median and
+the lower one the spread above it, so junk on one side cannot widen its own limit
+unless it is half of a source. Sketches merge, so a source with few documents takes
 the limits of its language, and a rare language those of the corpus.
 """
 
@@ -96,9 +98,12 @@ def adaptive_limits(docs: DataFrame) -> DataFrame:
     chosen = F.when(enough("_own"), F.col("_own")).when(enough("_lang"), F.col("_lang")).otherwise(F.col("_all"))
     limits = []
     for name, tolerance in TOLERANCE.items():
-        low, high = (F.kll_sketch_get_quantile_double(F.col("_chosen")[name], F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(FENCE * (high - low), F.lit(tolerance))
-        limits += [(low - reach).alias(f"least_{name}"), (high + reach).alias(f"most_{name}")]
+        low, middle, high = (F.kll_sketch_get_quantile_double(F.col("_chosen")[name], F.lit(q)) for q in (0.25, 0.5, 0.75))
+
+        def reach(spread: Column) -> Column:  # from the median over its quartile to the fence
+            return spread + F.greatest(2 * FENCE * spread, F.lit(tolerance))
+
+        limits += [(middle - reach(high - middle)).alias(f"least_{name}"), (middle + reach(middle - low)).alias(f"most_{name}")]
     return joined.select("lang", "source", chosen.alias("_chosen")).select("lang", "source", F.struct(*limits).alias("limits"))
 
 

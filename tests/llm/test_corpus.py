@@ -187,6 +187,13 @@ def test_quality_limits_follow_the_corpus(spark):
     assert kept == set(range(80))
 
 
+def test_junk_does_not_widen_the_limits_of_its_source(spark):
+    rng = random.Random(6)
+    rows = [(i, _words(rng, 60) if i % 3 else re.sub(" ", " ## ", _words(rng, 60)), "en", "s") for i in range(600)]
+    kept = {r.doc_id for r in quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("quality.kept").collect()}
+    assert kept == {i for i in range(600) if i % 3}
+
+
 def test_benchmark_passages_are_found(spark, docs, empty):
     item = "Alpha beta, gamma delta 5 epsilon zeta eta theta iota kappa lambda"
     items = spark.createDataFrame([(7, item), (12, "short ITEM"), (12, "short ITEM"), (3, ""), (4, None), (None, "nameless thing")], "item_id long, text string")
