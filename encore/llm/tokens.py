@@ -44,7 +44,6 @@ class PieceEncoder(dict):
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._model = self._tokenizer.model
         self._packed = [struct.pack("<I", i) for i in range(self._tokenizer.get_vocab_size())]
         self._spelling = {ord(c): self._spelled(c) for c in map(chr, range(256)) if _ONE_WORD.fullmatch(c) or c == " "}

@@ -97,7 +97,6 @@ def test_tokens_packing_and_token_files_round_trip(spark, docs, rows, name, tmp_
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     want = Counter((r[0], np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 1], "<u4").tobytes()) for r in rows)
     tokens = stored_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], name))
     assert Counter((r.doc_id, bytes(r.ids)) for r in tokens.collect()) == want
