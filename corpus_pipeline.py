@@ -32,9 +32,11 @@ def pass_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, and one row of a document
+    that was loaded several times. Rows without ``doc_id`` all stay."""
     copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return named.select(*docs.columns).unionAll(docs.where("doc_id is null"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from encore.llm.components import connected_components
 from encore.llm.decontamination import benchmark_hits, words_in_spans
 from encore.llm.html_text import extracted_text, main_text
@@ -128,6 +129,13 @@ def test_huffman_code_is_complete_and_limited():
     assert decode_documents([c[0] for c in coded], [c[1] for c in coded], sizes, lengths.tobytes()) == ids
 
 
+def test_pipeline_keeps_one_row_of_a_document_loaded_twice(spark):
+    text = _words(random.Random(2), 50)
+    rows = [(1, text), (1, text), (2, text + " more"), (3, "another text"), (3, None), (None, text), (None, text)]
+    left = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, left)) == Counter([rows[0], *rows[3:]])
+
+
 def _shingles(text, size):
     words = re.findall("[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
