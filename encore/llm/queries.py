@@ -11,18 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.byte_tokens import byte_token_ids, decoded_bytes
+from encore.llm.conversation_repair import conversation_digests, repair_plans, repaired_turns
 from encore.llm.decontamination import benchmark_hits, words_in_spans
 from encore.llm.html_text import extracted_text
 from encore.llm.license_scan import license_notices
 from encore.llm.near_duplicates import near_duplicates
 from encore.llm.packing import cut_pieces, pack
+from encore.llm.periodic_runs import repeated_words
 from encore.llm.quality_classifier import KEEP_FROM, quality_scores
 from encore.llm.quality_rules import quality_verdicts
 from encore.llm.sharding import shuffle_into_shards
 from encore.llm.token_files import read_token_files, write_token_files
 from encore.llm.tokens import stored_tokens
 from encore.llm.toxicity import toxicity_scores
-from encore.session import run_folder
+from encore.session import materialize, run_folder
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -120,3 +123,44 @@ def classified_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the quality of all documents and say which are good enough to keep."""
     scores = quality_scores(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
     return scores.select("doc_id", "quality_score", (F.col("quality_score") >= KEEP_FROM).alias("kept"))
+
+
+def byte_token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokenise all documents with a multilingual rank file, and decode the ids again."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    tokens = _table(spark, sf_dir, "documents").select("doc_id", byte_token_ids(F.col("text"), ranks).alias("ids"))
+    return tokens.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decoded_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """The faults of all conversations, their cheapest repair and a digest of what it
+    leaves."""
+    plans = materialize(repair_plans(turns), "repair_plans")
+    digests = conversation_digests(repaired_turns(turns, plans)).withColumnRenamed("conv_id", "repaired_id")
+    both = plans.join(digests, F.col("conv_id").eqNullSafe(F.col("repaired_id")), "left").drop("repaired_id")
+    return both.withColumn("sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256))).withColumnRenamed("sha256", "repaired_sha256")
+
+
+def repetitive_documents(docs: DataFrame) -> DataFrame:
+    """The periodic runs of all documents: their number, the longest, and digests of all
+    runs and of the texts without the repeats."""
+    found = docs.select("doc_id", repeated_words(F.col("text")).alias("r")).select("doc_id", "r.*")
+    longest = F.sort_array(F.transform("runs", lambda r: F.struct(-r.length, r.start, r.period)))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    top = found.withColumn("top", F.get(longest, F.lit(0)))
+    length = -F.col("top.col1")
+    return top.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("top.start"),
+        length.alias("length"),
+        F.col("top.period"),
+        F.floor(1000 * length / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
