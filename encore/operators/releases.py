@@ -31,19 +31,19 @@ class NoNewReleases(RuntimeError):
     """A strict weekly run found no release tracks."""
 
 
-def _distinct_usable(responses: DataFrame) -> DataFrame:
-    """Usable responses, identical repeated deliveries counted once."""
-    return usable(responses.dropDuplicates())
-
-
 def artist_album_rows(followed: DataFrame, album_responses: DataFrame, limit: int = ITEM_LIMIT) -> DataFrame:
     """One row per usable listing of a followed artist and item position below
-    ``limit``: artist_id, fetched_at, pos, album_id, album_name, release_date."""
-    listings = (_distinct_usable(album_responses)
+    ``limit``: artist_id, fetched_at, pos, album_id, album_name, release_date.
+
+    Repeated deliveries of a listing count once. They are dropped after parsing,
+    so the shuffle carries a few fields of each album instead of whole bodies."""
+    listings = (usable(album_responses)
+                .select("artist_external_id", "fetched_at",
+                        field(F.col("doc"), "$.items", ALBUM_ITEMS_TYPE).alias("items"))
+                .dropDuplicates()
                 .join(followed.select(F.col("external_id").alias("artist_external_id"), "artist_id"),
                       "artist_external_id")
-                .select("artist_id", "fetched_at",
-                        F.posexplode(field(F.col("doc"), "$.items", ALBUM_ITEMS_TYPE)).alias("pos", "item")))
+                .select("artist_id", "fetched_at", F.posexplode("items").alias("pos", "item")))
     return (listings.where(F.col("pos") < limit)
             .select("artist_id", "fetched_at", F.col("pos").cast("int").alias("pos"),
                     F.col("item.id").alias("album_id"), F.col("item.name").alias("album_name"),
@@ -58,20 +58,23 @@ def releases_in_window(album_rows: DataFrame, start: str, end: str) -> DataFrame
             .select("artist_id", "album_id", "album_name", "release_date").distinct())
 
 
-def album_track_items(album_track_responses: DataFrame, limit: int = ITEM_LIMIT) -> DataFrame:
-    """Track items of each album's latest usable listing, with track_pos."""
-    listings = (_distinct_usable(album_track_responses)
-                .select("album_id", "fetched_at", field(F.col("doc"), "$.items", TRACK_ITEMS_TYPE).alias("items")))
-    newest = latest(listings, ["album_id"], ["fetched_at", "items"], ["items"])
-    items = newest.select("album_id", F.posexplode("items").alias("track_pos", "t"))
-    return items.where(F.col("track_pos") < limit)
+def newest_listings(listings: DataFrame) -> DataFrame:
+    """Per album, its latest listing. Of rows that are the latest of their part of
+    the listings, this gives the latest of all, whatever the parts and their order."""
+    return latest(listings, ["album_id"], ["fetched_at", "items"], ["fetched_at", "items"])
 
 
-def release_tracks(window_albums: DataFrame, album_track_responses: DataFrame,
-                   limit: int = ITEM_LIMIT) -> DataFrame:
-    """Catalog rows for the tracks of windowed albums, marked unheard; week_start
-    is kept where the albums have one."""
-    items = album_track_items(album_track_responses, limit)
+def track_listings(album_track_responses: DataFrame) -> DataFrame:
+    """Each album's latest usable track listing: album_id, fetched_at, items."""
+    return newest_listings(usable(album_track_responses).select(
+        "album_id", "fetched_at", field(F.col("doc"), "$.items", TRACK_ITEMS_TYPE).alias("items")))
+
+
+def listed_tracks(window_albums: DataFrame, listings: DataFrame, limit: int = ITEM_LIMIT) -> DataFrame:
+    """Catalog rows for the first ``limit`` tracks of windowed albums in their
+    ``track_listings``, marked unheard; week_start is kept where the albums have one."""
+    items = (listings.select("album_id", F.posexplode("items").alias("track_pos", "t"))
+             .where(F.col("track_pos") < limit))
     week = [c for c in window_albums.columns if c == "week_start"]
     return (window_albums.join(items, "album_id")
             .select(F.col("t.id").alias("song_id"), F.col("t.name").alias("song_name"),
@@ -82,6 +85,12 @@ def release_tracks(window_albums: DataFrame, album_track_responses: DataFrame,
                     F.col("track_pos").cast("int").alias("track_pos"), *week))
 
 
+def release_tracks(window_albums: DataFrame, album_track_responses: DataFrame,
+                   limit: int = ITEM_LIMIT) -> DataFrame:
+    """Catalog rows for the tracks of windowed albums."""
+    return listed_tracks(window_albums, track_listings(album_track_responses), limit)
+
+
 def first_per_song(incoming: DataFrame, order: list[str]) -> DataFrame:
     """One incoming row per song id: the first by ``order``. A min over a
     struct, so it combines partially before the shuffle."""

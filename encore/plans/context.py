@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.genre_scorer import Scorer
 from encore.operators import enrich, features, history, releases
-from encore.session import materialize, pin_job_conf
+from encore.session import materialize, pin_job_conf, stored_folder
 from encore.sources.tables import current_load, read_releases, read_table
 
 GROUP_SIZE = 3
@@ -118,11 +118,15 @@ class Context:
     def resolved(self) -> DataFrame:
         return enrich.resolve_song_artists(self.tracks, self.artists)
 
+    @cached_property
+    def base_folder(self) -> str:
+        """Where the rebuilt catalog of this run lies."""
+        return stored_folder(enrich.build_catalog(self.tracks, self.resolved, self.heard), "base_catalog")
+
     @cached_property
     def base_catalog(self) -> DataFrame:
         """The rebuilt catalog before stored releases are re-applied."""
-        return self._layer("songs_rebuilt", lambda: self._stored(
-            enrich.build_catalog(self.tracks, self.resolved, self.heard), "base_catalog"))
+        return self._layer("songs_rebuilt", lambda: self.spark.read.parquet(self.base_folder))
 
     @cached_property
     def stored_releases(self) -> DataFrame:
@@ -132,12 +136,16 @@ class Context:
             self.base_catalog, self.table("followed_artists"), self.table("album_responses"),
             self.table("album_track_responses")), "releases")
 
+    @cached_property
+    def songs_folder(self) -> str:
+        """The songs table of this run: the rebuilt catalog with the stored releases.
+        Jobs that insert songs append to it."""
+        added = releases.insert_new_songs(self.base_catalog, self.stored_releases)
+        return stored_folder(self.base_catalog.unionByName(added.select(*self.base_catalog.columns)), "songs")
+
     @cached_property
     def songs(self) -> DataFrame:
-        def build() -> DataFrame:
-            added = releases.insert_new_songs(self.base_catalog, self.stored_releases)
-            return self._stored(self.base_catalog.unionByName(added.select(*self.base_catalog.columns)), "songs")
-        return self._layer("songs", build)
+        return self._layer("songs", lambda: self.spark.read.parquet(self.songs_folder))
 
     @cached_property
     def album_rows(self) -> DataFrame:

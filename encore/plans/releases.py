@@ -12,7 +12,7 @@ from encore.operators import releases
 from encore.plans.context import Context
 from encore.schemas import SONG_COLUMNS
 from encore.session import materialize, run_folder
-from encore.sources.tables import append_releases
+from encore.sources.tables import append_releases, read_releases
 
 
 def artist_album_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,32 +49,42 @@ def release_tracks(spark: SparkSession, data_dir: str, start: str = releases.BAC
 
 def insert_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release tracks since the first weekly run that the song catalog lacks. They
-    are appended to this run's copy of the songs table and returned."""
+    are appended to this run's songs table and returned."""
     ctx = Context(spark, data_dir)
-    songs = run_folder(spark, "songs")
-    ctx.songs.write.parquet(songs)
-    inserted = materialize(releases.insert_new_songs(spark.read.parquet(songs), release_tracks(spark, data_dir)), "inserted")
-    inserted.select(ctx.songs.columns).write.mode("append").parquet(songs)
+    window = releases.releases_in_window(ctx.album_rows, releases.BACKFILL_SINCE, "9999-12-31")
+    tracks = releases.release_tracks(window, ctx.table("album_track_responses"))
+    return added_songs(releases.insert_new_songs(ctx.songs, tracks), ctx.songs_folder)
+
+
+def added_songs(new: DataFrame, songs_folder: str) -> DataFrame:
+    """Append ``new`` rows to the songs table and return them. They are stored first:
+    what they are must not depend on the table they change."""
+    inserted = materialize(new, "inserted")
+    inserted.select(*SONG_COLUMNS).write.mode("append").parquet(songs_folder)
     return inserted
 
 
 def weekly_new_releases(spark: SparkSession, data_dir: str, week_start: str | None = None,
                         strict: bool = False) -> DataFrame:
     """One weekly run, by default of the latest week that brought new songs,
-    against the catalog that the weeks before it left."""
+    against the catalog that the weeks before it left. Its songs are appended to this
+    run's songs table, and its release rows are stored for later rebuilds."""
     ctx = Context(spark, data_dir)
     stored = ctx.stored_releases
     latest = None if week_start else stored.agg(F.max("week_start").cast("string")).first()[0]
     week = week_start or latest or latest_complete_week(ctx)
     earlier = stored.where(F.col("week_start") < F.lit(week).cast("date")).select(ctx.base_catalog.columns)
-    return releases.weekly_new_releases(ctx.base_catalog.unionByName(earlier), ctx.table("followed_artists"),
-                                        ctx.table("album_responses"), ctx.table("album_track_responses"),
-                                        week, strict)
+    added_songs(earlier, ctx.base_folder)
+    return run_weekly_release_job(spark, data_dir, ctx.base_folder, run_folder(spark, "releases"), week, strict)
 
 
 def backfill_release_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows the weekly runs since the first one insert, with their week."""
-    return Context(spark, data_dir).stored_releases
+    """All rows the weekly runs since the first one insert, with their week. They are
+    stored as release rows for rebuilds and appended to this run's songs table."""
+    ctx = Context(spark, data_dir)
+    stored = run_folder(spark, "releases")
+    append_releases(added_songs(ctx.stored_releases, ctx.base_folder), stored)
+    return read_releases(spark, stored)
 
 
 def release_catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +119,4 @@ def run_weekly_release_job(spark: SparkSession, data_dir: str, songs_dir: str, r
     found = materialize(firsts.withColumn("week_start", F.lit(week_start).cast("date")), "week_releases")
     # Rows repeated across runs are harmless: re-applying releases inserts a song id once.
     append_releases(found, releases_dir)
-    inserted = releases.insert_new_songs(catalog, found.drop("week_start"))
-    staged = run_folder(spark, "weekly_insert")
-    inserted.write.parquet(staged)
-    spark.read.parquet(staged).write.mode("append").parquet(songs_dir)
-    return spark.read.parquet(staged)
+    return added_songs(releases.insert_new_songs(catalog, found.drop("week_start")), songs_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators.history import play_facts
 from encore.plans.context import Context
+from encore.plans.releases import added_songs
 from encore.session import pin_job_conf, run_folder
 from encore.sources.streams import read_table_stream
 from encore.streaming import features as stream_features
@@ -46,11 +47,11 @@ def stream_listener_affinity(spark: SparkSession, data_dir: str, run_dir: str |
 
 
 def stream_new_releases(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Release tracks inserted as listings stream in; returns the inserted rows."""
+    """Release tracks that listings bring as they stream in. When the input that is there
+    is processed, the songs that the catalog lacks are appended to it and returned."""
     ctx = Context(spark, data_dir)
     run = run_dir or run_folder(spark, "stream_new_releases")
     events = stream_releases.response_events(read_table_stream(spark, data_dir, "album_responses"),
                                              read_table_stream(spark, data_dir, "album_track_responses"))
-    stream_releases.stream_new_releases(events, ctx.table("followed_artists"), ctx.base_catalog,
-                                        f"{run}/responses", f"{run}/inserted", f"{run}/checkpoint")
-    return stream_releases.read_inserted(spark, f"{run}/inserted")
+    stream_releases.stream_new_releases(events, ctx.table("followed_artists"), f"{run}/listings", f"{run}/checkpoint")
+    return added_songs(stream_releases.read_inserted(spark, f"{run}/listings", ctx.base_catalog), ctx.base_folder)

@@ -70,6 +70,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/encore/rdd")
 
 
+def stored_folder(df, name: str) -> str:
+    """Write ``df`` as a Parquet table to a fresh run folder, and name the folder."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return path
+
+
 def materialize(df, name: str):
     """Write ``df`` as a Parquet table in a fresh run folder under the shared
     checkpoint root and return the table read back.
@@ -79,7 +86,4 @@ def materialize(df, name: str):
     re-planning and recomputing a deep lineage, and the stored table survives
     the loss of the executors that computed it.
     """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(stored_folder(df, name))

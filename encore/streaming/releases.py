@@ -1,12 +1,16 @@
-"""New release tracks added to the catalog as album listings land.
+"""New release tracks for the catalog, kept current as album listings land.
 
 Album listings and album-track listings share the landed-response envelope,
 so both arrive on one stream of (kind, key, status, fetched_at, body). Each
-micro-batch stores its responses, finds the albums it touches (albums listed
-in new listings, albums of new track listings), rebuilds the release tracks
-of just those albums from all responses stored so far, and inserts the songs
-that neither the catalog nor an earlier batch holds. Listings are used
-whatever their fetch time, so releases listed late still count.
+micro-batch parses its own responses and stores what they add: the albums
+released in the window, and the latest track listing of each album it brings.
+It reads nothing that earlier batches stored.
+
+Both parts merge: albums as a set, listings by the latest one. The rows to
+insert are worked out from the merged parts (``read_inserted``), so they are
+those of one batch over all listings, however the input was split and in
+whatever order it came. Listings are used whatever their fetch time, so
+releases listed late still count.
 """
 
 from __future__ import annotations
@@ -15,11 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import releases
-from encore.schemas import SONGS
-from encore.sources.responses import field, usable
 from encore.streaming.common import BATCH, read_batches, run_stream, write_batch
 
-ENVELOPE = "kind STRING, key STRING, status INT, fetched_at TIMESTAMP, body STRING"
+ALBUMS = "artist_id BIGINT, album_id STRING, album_name STRING, release_date STRING"
+LISTINGS = f"album_id STRING, fetched_at TIMESTAMP, items {releases.TRACK_ITEMS_TYPE}"
 
 
 def response_events(album_responses: DataFrame, album_track_responses: DataFrame) -> DataFrame:
@@ -39,39 +42,24 @@ def _split(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return listings, tracks
 
 
-def touched_albums(batch: DataFrame) -> DataFrame:
-    """Album ids named by a batch: items of its listings and keys of its
-    track listings."""
-    listings, tracks = _split(batch)
-    items = field(F.col("doc"), "$.items", "ARRAY<STRUCT<id: STRING>>")
-    listed = usable(listings).select(F.explode(items.getField("id")).alias("album_id"))
-    return listed.unionByName(tracks.select("album_id")).where(F.col("album_id").isNotNull()).distinct()
-
-
-def stream_new_releases(events: DataFrame, followed: DataFrame, catalog: DataFrame, store: str, sink: str,
-                        checkpoint: str, since: str = releases.BACKFILL_SINCE, available_now: bool = True):
-    """Insert release tracks (albums released on or after ``since``) of a
-    stream of listing responses into the catalog; inserted rows are written
-    to ``sink``, the responses kept under ``store``."""
+def stream_new_releases(events: DataFrame, followed: DataFrame, store: str, checkpoint: str,
+                        since: str = releases.BACKFILL_SINCE, available_now: bool = True):
+    """Keep the albums of followed artists released on or after ``since``, and the
+    track listings, of a stream of listing responses under ``store``."""
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        spark = batch.sparkSession
-        write_batch(batch, store, batch_id)
-        stored = read_batches(spark, store, ENVELOPE).where(F.col(BATCH) <= batch_id).drop(BATCH)
-        listings, tracks = _split(stored)
-        affected = touched_albums(spark.read.parquet(f"{store.rstrip('/')}/{BATCH}={batch_id}"))
-        window = (releases.artist_album_rows(followed, listings)
-                  .join(affected, "album_id", "left_semi")
-                  .where(F.col("release_date") >= F.lit(since))
-                  .select("artist_id", "album_id", "album_name", "release_date").distinct())
-        candidates = releases.release_tracks(window, tracks)
-        earlier = read_batches(spark, sink, SONGS, before=batch_id).select("song_id")
-        known = catalog.select("song_id").unionByName(earlier)
-        write_batch(releases.insert_new_songs(known, candidates), sink, batch_id)
+        listings, tracks = _split(batch)
+        albums = releases.artist_album_rows(followed, listings).where(F.col("release_date") >= F.lit(since))
+        write_batch(albums.select("artist_id", "album_id", "album_name", "release_date").distinct(),
+                    f"{store}/albums", batch_id)
+        write_batch(releases.track_listings(tracks), f"{store}/track_listings", batch_id)
 
     return run_stream(events, process, checkpoint, available_now=available_now)
 
 
-def read_inserted(spark: SparkSession, sink: str) -> DataFrame:
-    return read_batches(spark, sink, SONGS).drop(BATCH)
+def read_inserted(spark: SparkSession, store: str, catalog: DataFrame) -> DataFrame:
+    """The songs that the listings so far add to ``catalog``."""
+    albums = read_batches(spark, f"{store}/albums", ALBUMS).drop(BATCH).distinct()
+    listings = releases.newest_listings(read_batches(spark, f"{store}/track_listings", LISTINGS))
+    return releases.insert_new_songs(catalog, releases.listed_tracks(albums, listings))

@@ -1,9 +1,13 @@
+import datetime as dt
 import json
 import os
 
+import pytest
+
 from encore.operators import releases
 from encore.plans.context import Context
 from encore.plans.loads import full_history_load, full_history_load_from_exports, load_history, store_release_weeks
+from encore.schemas import INPUTS
 from encore.sources.tables import current_load, read_releases, read_table
 from encore.sources.streams import read_folder_stream
 from encore.streaming import releases as stream_releases
@@ -59,32 +63,53 @@ def test_load_from_export_files_quarantines_bad_files(spark, scratch, data_root)
     assert plays.where("listener = 'zed'").count() == 0 and plays.count() > 0
 
 
-def test_release_stream_replay_adds_nothing(spark, scratch, data_root):
-    data = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_release_stream_gives_the_same_rows_in_any_order(spark, scratch, data_root, seed):
+    data = os.path.join(data_root, "sf0.001")
     ctx = Context(spark, data)
-    schema = "artist_external_id STRING, status INT, fetched_at TIMESTAMP, body STRING"
-    tschema = "album_id STRING, status INT, fetched_at TIMESTAMP, body STRING"
-    landing_a, landing_t = f"{scratch}/albums", f"{scratch}/tracks"
-    albums, tracks = ctx.table("album_responses"), ctx.table("album_track_responses")
-    a1, a2 = albums.randomSplit([0.5, 0.5], seed=3)
-    tracks.write.parquet(landing_t)
-    a1.write.parquet(landing_a)
-    sink, store, cp = f"{scratch}/inserted", f"{scratch}/store", f"{scratch}/cp"
+    folders = {name: f"{scratch}/{name}" for name in ("album_responses", "album_track_responses")}
+    store, checkpoint = f"{scratch}/store", f"{scratch}/checkpoint"
+    parts = {name: ctx.table(name).randomSplit([1.0] * 3, seed=seed) for name in folders}
 
     def run():
-        events = stream_releases.response_events(read_folder_stream(spark, landing_a, schema, 1),
-                                                 read_folder_stream(spark, landing_t, tschema, 1))
-        stream_releases.stream_new_releases(events, ctx.table("followed_artists"), ctx.base_catalog, store, sink, cp)
-
-    run()
-    a2.write.mode("append").parquet(landing_a)   # later listings land after a stop
-    run()
-    run()                                        # nothing new: nothing added
-    got = stream_releases.read_inserted(spark, sink)
-    assert got.groupBy("song_id").count().where("count > 1").count() == 0
+        events = stream_releases.response_events(*[read_folder_stream(spark, folder, INPUTS[name], 1)
+                                                   for name, folder in folders.items()])
+        stream_releases.stream_new_releases(events, ctx.table("followed_artists"), store, checkpoint)
+
+    for part in range(3):  # more listings land after each stop
+        for name, folder in folders.items():
+            parts[name][part].coalesce(1).write.mode("append").parquet(folder)
+        run()
+    run()  # nothing new: nothing added
+    got = stream_releases.read_inserted(spark, store, ctx.base_catalog)
     window = releases.releases_in_window(ctx.album_rows, releases.BACKFILL_SINCE, "9999-12-31")
-    want = releases.insert_new_songs(ctx.base_catalog, releases.release_tracks(window, tracks))
-    assert rows_of(got, "song_id") == rows_of(want, "song_id")
+    want = releases.insert_new_songs(ctx.base_catalog, releases.release_tracks(window, ctx.table("album_track_responses")))
+    assert rows_of(got) == rows_of(want) != []
+
+
+def test_release_stream_prefers_the_first_album_and_the_latest_listing(spark, scratch):
+    # Made-up responses: a song is on two albums, and one album's listing is fetched twice.
+    def album(key, day, *items):
+        found = [{"id": i, "name": i, "release_date": date} for i, date in items]
+        return ("album", key, 200, dt.datetime(2025, 6, day), json.dumps({"items": found}))
+
+    def tracks(key, day, *ids):
+        return ("album_tracks", key, 200, dt.datetime(2025, 6, day), json.dumps({"items": [{"id": i} for i in ids]}))
+
+    events = [album("x", 1, ("late", "2025-05-02")), tracks("late", 1, "s1", "s2"), tracks("early", 3, "s3", "s1"),
+              album("x", 8, ("late", "2025-05-02"), ("early", "2025-04-01")), tracks("early", 2, "s4"),
+              ("album", "x", 429, dt.datetime(2025, 6, 9), "{}"), ("album_tracks", "late", 200, dt.datetime(2025, 6, 9), "{cut")]
+    schema = "kind STRING, key STRING, status INT, fetched_at TIMESTAMP, body STRING"
+    followed = spark.createDataFrame([("x", 7)], "external_id STRING, artist_id BIGINT")
+    catalog = spark.createDataFrame([("s2",)], "song_id STRING")
+    for run, order in enumerate((events, events[::-1])):
+        landing = f"{scratch}/landing{run}"
+        for event in order:
+            spark.createDataFrame([event], schema).coalesce(1).write.mode("append").parquet(landing)
+        stream_releases.stream_new_releases(read_folder_stream(spark, landing, schema, 2), followed,
+                                            f"{scratch}/store{run}", f"{scratch}/checkpoint{run}")
+        got = stream_releases.read_inserted(spark, f"{scratch}/store{run}", catalog)
+        assert rows_of(got, "song_id", "album_id", "artist_id") == [("s1", "early", 7), ("s3", "early", 7)]
 
 
 def test_jobs_read_the_stored_warehouse(spark, scratch, data_root):
