@@ -51,8 +51,9 @@ def timed_plays(raw: DataFrame) -> DataFrame:
                              strip_track_uri(F.col("spotify_track_uri")).alias("song_id"), "ms_played")
 
 
-def clean_history(raw: DataFrame) -> DataFrame:
-    """Clean plays: one row per kept export row, repeats kept.
+def clean_history(raw: DataFrame, *also: str) -> DataFrame:
+    """Clean plays: one row per kept export row, repeats kept. Columns of ``raw`` named
+    in ``also`` stay as well.
 
     listener is the last word of the folder name, song_id the URI without
     'spotify:track:', played_at the parsed UTC time (bad text fails the job);
@@ -66,6 +67,7 @@ def clean_history(raw: DataFrame) -> DataFrame:
         F.col("master_metadata_album_album_name").alias("album"),
         F.col("skipped"),
         _listener().alias("listener"),
+        *also,
     )
 
 

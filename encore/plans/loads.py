@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import enrich, features, history, releases
+from encore.plans.new_exports import load_new_exports, loaded_files, loaded_plays
 from encore.schemas import BULK_TABLES
 from encore.session import materialize, pin_job_conf, run_folder
 from encore.sources.csv_io import bulk_load_csv
@@ -46,6 +47,12 @@ def load_history(spark: SparkSession, export_rows: DataFrame, data_dir: str, war
     Without ``weekly_runs`` the landed album listings are not read: only the release
     rows that earlier runs stored are applied again.
     """
+    return load_plays(spark, history.clean_history(export_rows), data_dir, warehouse, weekly_runs, unreadable)
+
+
+def load_plays(spark: SparkSession, clean_plays: DataFrame, data_dir: str, warehouse: str,
+               weekly_runs: bool = True, unreadable: DataFrame | None = None) -> DataFrame:
+    """``load_history`` for plays that are clean already."""
     pin_job_conf(spark)
     out = new_load_folder(warehouse)
 
@@ -54,7 +61,7 @@ def load_history(spark: SparkSession, export_rows: DataFrame, data_dir: str, war
 
     if unreadable is not None:
         write_table(unreadable, f"{out}/quarantine")
-    clean = _store(history.clean_history(export_rows), out, "clean_plays")
+    clean = _store(clean_plays, out, "clean_plays")
     plays = _store(history.play_facts(clean), out, "plays")
     _store(features.play_counts(plays, ["listener", "song_id"]), out, "listener_song_counts")
     heard = _store(history.heard_songs(clean), out, "heard_songs")
@@ -109,6 +116,14 @@ def full_history_load_from_exports(spark: SparkSession, export_root: str, data_d
     return load_history(spark, rows, data_dir, warehouse, unreadable=bad)
 
 
+def history_load_from_new_exports(spark: SparkSession, export_root: str, data_dir: str, warehouse: str) -> DataFrame:
+    """The load over export files under ``export_root``, of which only those that are new
+    or have changed since the last such load into ``warehouse`` are opened."""
+    load_new_exports(spark, export_root, warehouse)
+    unreadable = loaded_files(spark, warehouse).where("error IS NOT NULL").select("source_path", "error")
+    return load_plays(spark, loaded_plays(spark, warehouse).drop("source_path"), data_dir, warehouse, unreadable=unreadable)
+
+
 def load_export_files(spark: SparkSession, export_root: str, out_dir: str) -> DataFrame:
     """Load the export files under ``export_root`` into ``<out_dir>/clean_plays`` and
     list unreadable ones in ``<out_dir>/quarantine``. Returns every file with its state
