@@ -9,6 +9,7 @@ the plays, so every later join and per-listener step runs on the reduced rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from encore.functions.columns import daypart
 from encore.schemas import FEATURE_COLUMNS
 
+COUNT_COLUMNS = ["plays", "skipped_plays", "morning_plays", "afternoon_plays", "night_plays"]
 RATIO_COLUMNS = ["skipped_ratio", "morning_ratio", "afternoon_ratio", "night_ratio"]
 
 
@@ -128,6 +130,41 @@ def group_play_counts(plays: DataFrame, members: Sequence[str]) -> DataFrame:
     return play_counts(member_plays(plays, members), ["listener", "song_id"])
 
 
+def merged_counts(*counts: DataFrame) -> DataFrame:
+    """Play counts of several lots of plays as those of all of them."""
+    sums = [F.sum(c).alias(c) for c in COUNT_COLUMNS]
+    return reduce(DataFrame.unionByName, counts).groupBy("listener", "song_id").agg(*sums)
+
+
+def _song_ratios(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("song_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    return with_ratios(totals).select("song_id", *RATIO_COLUMNS)
+
+
+def updated_features(stored: DataFrame, counts: DataFrame, new_counts: DataFrame, songs: DataFrame,
+                     members: Sequence[str]) -> DataFrame:
+    """The feature table ``stored`` brought up to date after new plays, with the members'
+    ``new_plays`` of each song.
+
+    ``counts`` are the members' play counts with the new plays in them, ``new_counts``
+    those of the new plays alone. Ratios are worked out again for the songs among them,
+    and scores for the listeners among them; everything else is copied.
+    """
+    new_plays = new_counts.groupBy("song_id").agg(F.sum("plays").alias("new_plays"))
+    played = (_song_ratios(counts.join(new_plays, "song_id", "left_semi")).join(new_plays, "song_id")
+              .withColumnsRenamed({c: f"new_{c}" for c in RATIO_COLUMNS}))
+    listeners = {row.listener for row in new_counts.select("listener").distinct().collect()}  # members only
+    affinity = affinity_from_counts(counts.where(F.col("listener").isin(list(listeners))), songs)
+    scores = {f"score_{k}": f"new_score_{k}" for k in range(1, len(members) + 1)}
+    wide = (group_affinity_wide(affinity, members).where(F.col("artist_id").isNotNull())
+            .withColumnsRenamed(scores))
+    ratios = [F.when(F.col("new_plays").isNotNull(), F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in RATIO_COLUMNS]
+    scored = [F.col(new if member in listeners else old).alias(old) for member, (old, new) in zip(members, scores.items())]
+    same = [c for c in FEATURE_COLUMNS if c not in RATIO_COLUMNS and c not in scores]
+    return (stored.select(*FEATURE_COLUMNS).join(played, "song_id", "left").join(wide, "artist_id", "left")
+            .select(*same, *ratios, *scored, F.coalesce("new_plays", F.lit(0)).alias("new_plays")))
+
+
 def build_features(songs: DataFrame, artists: DataFrame, genre_labels: DataFrame,
                    plays: DataFrame, members: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """The per-song feature table of a group: every catalog song with genre,
@@ -141,9 +178,7 @@ def build_features(songs: DataFrame, artists: DataFrame, genre_labels: DataFrame
     """
     if counts is None:
         counts = group_play_counts(plays, members)
-    count_cols = ["plays", "skipped_plays", "morning_plays", "afternoon_plays", "night_plays"]
-    stats = with_ratios(counts.groupBy("song_id").agg(*[F.sum(c).alias(c) for c in count_cols])) \
-        .select("song_id", *RATIO_COLUMNS)
+    stats = _song_ratios(counts)
     artist_plays = (counts.join(songs.select("song_id", "artist_id"), "song_id")
                     .groupBy("listener", "artist_id").agg(F.sum("plays").alias("plays")))
     totals = counts.groupBy("listener").agg(F.sum("plays").alias("plays"))
