@@ -67,13 +67,18 @@ def normal_name(name: Column) -> Column:
     return F.upper(strip_space(name))
 
 
-def first_genre(tags: Column, separators: str = ",;") -> Column:
-    """Main genre of a tag string: drop '[digits]' markers, lower-case, split
-    on any of ``separators``, strip items, keep the first non-empty one."""
+def clean_genres(tags: Column, separators: str = ",;") -> Column:
+    """The genres of a tag string: drop '[digits]' markers, lower-case, split on
+    any of ``separators``, strip items, leave out empty ones."""
     cleaned = F.lower(F.regexp_replace(tags, r"\[\d+\]", ""))
     split_on = "[" + "".join("\\" + c for c in separators) + "]"
     items = F.transform(F.split(cleaned, split_on), strip_space)
-    return F.get(F.filter(items, lambda item: item != F.lit("")), 0)
+    return F.filter(items, lambda item: item != F.lit(""))
+
+
+def first_genre(tags: Column, separators: str = ",;") -> Column:
+    """Main genre of a tag string: the first of its genres."""
+    return F.get(clean_genres(tags, separators), 0)
 
 
 def stable_id(text: Column) -> Column:

@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 HYPOTHESIS = "{} is a music genre."
 
 
-def _word_form(text: Column) -> Column:
+def word_form(text: Column) -> Column:
     """Lower-case, runs of anything but letters, digits and '&' as one space."""
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}&]+", " "))
 
 
 def lexical_label(genre: Column, labels: Sequence[str]) -> Column:
     """Best label by the lexical rule; NULL for a NULL genre."""
-    words = _word_form(genre)
+    words = word_form(genre)
     padded = F.concat(F.lit(" "), words, F.lit(" "))
     ranked = F.array(*[
         F.struct(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.columns import first_genre, normal_name, stable_id
 from encore.functions.genre_scorer import Scorer, lexical_label, model_labeller
+from encore.operators.genre_vectors import label_genres_by_tags
 from encore.schemas import SONG_COLUMNS
 from encore.sources.responses import field, latest, usable
 
@@ -56,10 +57,15 @@ def label_genres(genres: DataFrame, labels: Sequence[str],
 
 
 def classify_artist_genres(first_genres: DataFrame, labels: Sequence[str],
-                           make_scorer: Callable[[], Scorer] | None = None) -> DataFrame:
+                           make_scorer: Callable[[], Scorer] | None = None, by_tags: bool = False) -> DataFrame:
     """Every artist with the label predicted for its main genre (NULL genre:
-    NULL label). Distinct values are labelled once and joined back."""
-    predicted = label_genres(distinct_first_genres(first_genres), labels, make_scorer)
+    NULL label). Distinct values are labelled once and joined back. With ``by_tags``,
+    labels follow from the tags that artists carry together (see ``genre_vectors``)."""
+    genres = distinct_first_genres(first_genres)
+    if by_tags:
+        predicted = label_genres_by_tags(genres, first_genres, labels).drop("similarity")
+    else:
+        predicted = label_genres(genres, labels, make_scorer)
     return (first_genres.join(predicted, "main_genre", "left")
             .select("artist", "genres", "main_genre", "predicted_genre"))
 

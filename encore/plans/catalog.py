@@ -4,8 +4,11 @@ song catalog and lookups to fetch again."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from encore.functions.genre_scorer import lexical_label
 from encore.operators import enrich
+from encore.operators.genre_vectors import label_genres_by_tags
 from encore.plans.context import Context
 
 
@@ -29,6 +32,15 @@ def classify_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return Context(spark, data_dir).classified
 
 
+def genre_labels_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct main genre with the label that the tags of all artists suggest, how
+    close the two are, and the label by spelling: to review labels before using them."""
+    ctx = Context(spark, data_dir)
+    genres = enrich.distinct_first_genres(ctx.first_genres)
+    suggested = label_genres_by_tags(genres, ctx.artist_tags, ctx.label_names)
+    return suggested.withColumn("label_by_spelling", lexical_label(F.col("main_genre"), ctx.label_names))
+
+
 def build_genre_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists dimension: one row per normalised name with id and genre id."""
     return Context(spark, data_dir).artists
