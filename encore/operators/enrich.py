@@ -99,9 +99,11 @@ def build_genre_dimensions(classified: DataFrame, followed: DataFrame, genre_lab
 def enrich_tracks(heard: DataFrame, track_responses: DataFrame) -> DataFrame:
     """Track metadata of heard songs from their latest usable lookup. A song
     drops out without one, or when that body lacks name, album name,
-    duration, popularity or a first artist."""
+    duration, popularity or a first artist. Lookups of other songs are left out
+    before their bodies are parsed."""
     doc = F.col("doc")
-    fields = (usable(track_responses).select(
+    asked = track_responses.join(heard.select(F.col("song_id").alias("request_key")), "request_key", "left_semi")
+    fields = (usable(asked).select(
         F.col("request_key").alias("song_id"), "fetched_at",
         field(doc, "$.name", "STRING").alias("song_name"),
         F.get(field(doc, "$.artists", TRACK_ARTISTS_TYPE), 0).getField("name").alias("artist"),
@@ -116,11 +118,10 @@ def enrich_tracks(heard: DataFrame, track_responses: DataFrame) -> DataFrame:
     values = ["song_name", "artist", "album", "album_id", "duration_ms", "explicit",
               "popularity", "release_date", "n_artists"]
     best = latest(fields, ["song_id"], ["fetched_at"], values)
-    complete = (best.where(F.col("song_name").isNotNull() & F.col("album").isNotNull()
-                           & F.col("duration_ms").isNotNull() & F.col("popularity").isNotNull()
-                           & (F.col("n_artists") > 0))
-                .drop("n_artists"))
-    return complete.join(heard.select("song_id"), "song_id", "left_semi")
+    return (best.where(F.col("song_name").isNotNull() & F.col("album").isNotNull()
+                       & F.col("duration_ms").isNotNull() & F.col("popularity").isNotNull()
+                       & (F.col("n_artists") > 0))
+            .drop("n_artists"))
 
 
 def resolve_song_artists(tracks: DataFrame, artists: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.columns import sample_key, strip_space
-from encore.operators.features import affinity_from_counts, play_counts
+from encore.operators.features import affinity_from_counts
 from encore.operators.recommend import (CHOSEN_DAYPART_WEIGHT, DISCOVERY_LIMIT, FAMILIAR_SONGS, FRESH_SONGS,
                                         MAX_SKIP_RATIO, OTHER_DAYPART_WEIGHT, PER_ARTIST, PLAYLIST_SONGS,
                                         POOL_SIZE, TIMES_OF_DAY)
+from encore.session import materialize
 
 # Total weight of the members' affinity in a song's score.
 MEMBERS_WEIGHT = 0.6
@@ -52,52 +53,59 @@ def validate_group_requests(requests: DataFrame, plays: DataFrame, genre_labels:
                     n_known.alias("known_members")))
 
 
-def recommend_for_groups(requests: DataFrame, plays: DataFrame, songs: DataFrame, artists: DataFrame,
-                         genre_labels: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def _with_candidate_sets(valid: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``set_id``, the same for requests with the same known members and genre: they
+    choose from the same candidates. A request has few members, so its list is short."""
+    chosen = members.groupBy("request_id").agg(F.sort_array(F.collect_list("member")).alias("known"))
+    return valid.join(chosen, "request_id").withColumn("set_id", F.md5(F.to_json(F.struct("known", "genre"))))
+
+
+def recommend_for_groups(requests: DataFrame, counts: DataFrame, songs: DataFrame, artists: DataFrame,
+                         genre_labels: DataFrame) -> DataFrame:
     """Playlist rows of every valid request: request_id, group_id, song_id,
     artist_id, genre_name, score (NULL for discoveries), source ('pool' or
     'discovery'). A request without a seed uses its request id as seed.
 
     ``counts`` are the stored (listener, song_id) play counts
-    (``features.play_counts``); without them they are computed from plays."""
-    valid = (validate_group_requests(requests, plays, genre_labels).where("valid").select("request_id")
+    (``features.play_counts``). Candidates and their filled scores are worked out once
+    for all requests with the same members and genre."""
+    valid = (validate_group_requests(requests, counts, genre_labels).where("valid").select("request_id")
              .join(requests, "request_id")
              .select("request_id", "group_id", F.lower(strip_space(F.col("time_of_day"))).alias("tod"),
                      F.lower(strip_space(F.col("genre"))).alias("genre"), "discovery", "underground",
                      F.coalesce(F.col("seed").cast("string"), F.col("request_id")).alias("seed"), "members"))
-    members = known_members(valid, plays)
-    n_members = members.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
+    valid = materialize(_with_candidate_sets(valid, known_members(valid, counts)), "group_requests")
+    sets = valid.select("set_id", "genre", "known").distinct()
+    members = sets.select("set_id", F.explode("known").alias("member"))
 
-    if counts is None:
-        counts = play_counts(plays, ["listener", "song_id"])
     per_listener_song = counts.select(
         "listener", "song_id", "plays", F.col("skipped_plays").alias("skips"),
         F.col("morning_plays").alias("mo"), F.col("afternoon_plays").alias("af"),
         F.col("night_plays").alias("ni"))
     song_stats = (members.join(per_listener_song.withColumnRenamed("listener", "member"), "member")
-                  .groupBy("request_id", "song_id")
+                  .groupBy("set_id", "song_id")
                   .agg(*[F.sum(c).alias(c) for c in ["plays", "skips", "mo", "af", "ni"]]))
     labels = F.broadcast(genre_labels.select("genre_id", "genre_name"))
     catalog = (songs.select("song_id", "artist_id", "popularity", "is_listened_before")
                .join(artists.select("artist_id", "genre_id"), "artist_id", "left")
                .join(labels, "genre_id", "left"))
     cand = (song_stats.join(catalog, "song_id")
-            .join(valid.select("request_id", "genre", "tod", "underground", "discovery", "seed"), "request_id")
+            .join(sets.select("set_id", "genre", F.size("known").alias("n")), "set_id")
             .where((F.col("skips") / F.col("plays") < MAX_SKIP_RATIO)
                    & (F.col("genre").isNull() | (F.col("genre_name") == F.col("genre")))))
 
     affinity = affinity_from_counts(counts, songs)
     member_aff = members.join(affinity.withColumnRenamed("listener", "member"), "member")
-    cand_member = (cand.select("request_id", "song_id", "artist_id").join(members, "request_id")
-                   .join(member_aff, ["request_id", "member", "artist_id"], "left"))
-    medians = cand_member.groupBy("request_id", "member").agg(
+    cand_member = (cand.select("set_id", "song_id", "artist_id").join(members, "set_id")
+                   .join(member_aff, ["set_id", "member", "artist_id"], "left"))
+    medians = cand_member.groupBy("set_id", "member").agg(
         F.coalesce(F.median("affinity"), F.lit(0.0)).alias("med"))
-    filled = (cand_member.join(medians, ["request_id", "member"])
-              .groupBy("request_id", "song_id")
+    filled = (cand_member.join(medians, ["set_id", "member"])
+              .groupBy("set_id", "song_id")
               .agg(F.sum(F.coalesce(F.col("affinity"), F.col("med"))).alias("aff_sum")))
-    cand = cand.join(filled, ["request_id", "song_id"]).join(n_members, "request_id")
-    mean_pop = cand.groupBy("request_id").agg(F.avg("popularity").alias("mean_pop"))
-    cand = (cand.join(mean_pop, "request_id")
+    mean_pop = cand.groupBy("set_id").agg(F.avg("popularity").alias("mean_pop"))
+    cand = (cand.drop("genre").join(filled, ["set_id", "song_id"]).join(mean_pop, "set_id")
+            .join(valid.select("set_id", "request_id", "tod", "underground", "discovery", "seed"), "set_id")
             .where(~F.col("underground") | (F.col("popularity") < F.col("mean_pop"))))
     ratio = {p: F.col(c) / F.col("plays") for p, c in zip(TIMES_OF_DAY, ["mo", "af", "ni"])}
     daypart_score = None

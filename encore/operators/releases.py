@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.columns import release_day, week_start_sunday
 from encore.schemas import SONG_COLUMNS
+from encore.session import materialize
 from encore.sources.responses import field, latest, usable
 
 ITEM_LIMIT = 50
@@ -104,10 +105,15 @@ def insert_new_songs(catalog: DataFrame, incoming: DataFrame,
                      order: tuple[str, ...] = ("release_date", "album_id", "track_pos")) -> DataFrame:
     """Rows to insert: per absent song id, the first incoming row by
     ``order``. Existing catalog rows never change, and inserting the same rows
-    again inserts nothing."""
+    again inserts nothing.
+
+    The incoming songs are stored first. Their size is then known, and where they are
+    few they are sent to the catalog's files to see which are there, so the catalog is
+    scanned in place and not shuffled."""
     order_cols = [c for c in order if c in incoming.columns]
-    firsts = first_per_song(incoming, order_cols)
-    new = firsts.join(catalog.select("song_id"), "song_id", "left_anti")
+    firsts = materialize(first_per_song(incoming, order_cols), "incoming_songs")
+    held = catalog.select("song_id").join(firsts.select("song_id"), "song_id", "left_semi")
+    new = firsts.join(held, "song_id", "left_anti")
     extra = [c for c in new.columns if c not in SONG_COLUMNS and c not in ("track_pos",)]
     return new.select(*SONG_COLUMNS, *extra)
 

@@ -96,14 +96,14 @@ def export_playlist_json(spark: SparkSession, data_dir: str, members: Sequence[s
 def validate_group_requests(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Each group request marked valid or with its first rejection reason."""
     ctx = Context(spark, data_dir, warehouse=warehouse)
-    return groups.validate_group_requests(ctx.table("group_requests"), ctx.plays, ctx.genre_labels)
+    return groups.validate_group_requests(ctx.table("group_requests"), ctx.listener_songs, ctx.genre_labels)
 
 
 def recommend_for_groups(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The playlists of all valid group requests in one job."""
     ctx = Context(spark, data_dir, warehouse=warehouse)
-    return groups.recommend_for_groups(ctx.table("group_requests"), ctx.plays, ctx.songs, ctx.artists,
-                                       ctx.genre_labels, ctx.listener_songs)
+    return groups.recommend_for_groups(ctx.table("group_requests"), ctx.listener_songs, ctx.songs, ctx.artists,
+                                       ctx.genre_labels)
 
 
 def playlist_backtest(spark: SparkSession, data_dir: str, cut_off: str = "2025-01-01") -> DataFrame:
@@ -111,7 +111,7 @@ def playlist_backtest(spark: SparkSession, data_dir: str, cut_off: str = "2025-0
     often its members played and skipped those songs from then on."""
     past = Context(spark, data_dir, played_before=cut_off)
     requests = past.table("group_requests")
-    picks = materialize(groups.recommend_for_groups(requests, past.plays, past.songs, past.artists, past.genre_labels,
-                                                    past.listener_songs), "backtest_picks")
+    picks = materialize(groups.recommend_for_groups(requests, past.listener_songs, past.songs, past.artists,
+                                                    past.genre_labels), "backtest_picks")
     later = Context(spark, data_dir).plays.where(F.col("played_at") >= F.lit(cut_off).cast("timestamp"))
     return groups.playlist_outcomes(picks, groups.known_members(requests, past.listener_songs), past.songs, later)

@@ -4,8 +4,11 @@ runs outside a plugged-in scorer, and top-k steps limit rows before shuffles."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from encore.operators import releases
 from encore.plans import catalog, features, history, recommend
+from encore.plans.context import Context
 
 
 def plan_text(df) -> str:
@@ -47,3 +50,12 @@ def test_listener_features_read_the_stored_play_counts(spark, data):
     for df in (features.listener_artist_affinity(spark, data), features.top_artists_per_listener(spark, data)):
         df.write.format("noop").mode("overwrite").save()
         assert "listening_history" not in plan_text(df)
+
+
+def test_inserting_songs_does_not_shuffle_the_catalog(spark, data):
+    ctx = Context(spark, data)
+    new = releases.insert_new_songs(ctx.base_catalog, ctx.base_catalog.limit(5).withColumn("track_pos", F.lit(0)))
+    plan = new._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "BroadcastHashJoin" in joins[-1] and "LeftSemi, BuildRight" in joins[-1]
+    assert new.count() == 0
