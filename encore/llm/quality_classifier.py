@@ -1,14 +1,17 @@
 """Document quality by co-training of two classifiers.
 
 One classifier sees only the words of a document, the other only what is known
-about the page: language, source, length and line layout. Starting from a few
-labelled documents, each round lets either classifier label the documents it is
-surest of for the other one. Their calibrated votes together score all documents.
+about the page: language, source, length, lines and punctuation. Starting from a few
+labelled documents, each round lets either classifier score all documents and hand
+some of those it is surest of, good and poor, to the other one with its labels. They are
+drawn from the surest half of either kind: the very surest are odd documents that teach
+little. The calibrated votes of both together score all documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.arrays import text_slices, word_hashes
+from encore.session import materialize
 
-LABELLED_ROWS = 10_000
-UNLABELLED_ROWS = 10_000
+LABELLED_ROWS = 10_000  # labels learned from at most
 ROUNDS = 3
-PER_ROUND = 0.1  # of the unlabelled documents, the share that each classifier labels
-CONFIDENT = 0.95
+PER_ROUND = 300  # documents that a classifier hands over in a round
+SUREST = 0.5  # share of the documents taken for good, and for poor, that these are drawn from
 WORD_BINS = 128
 VALUE_BINS = 16
 KEEP_FROM = 0.2
@@ -44,17 +47,20 @@ def word_view(texts: pa.Array) -> np.ndarray:
         distinct = np.bincount(row[first], minlength=len(counts))
         chars = np.maximum(pc.fill_null(pc.utf8_length(part), 0).to_numpy(zero_copy_only=False), 1)
         share = lambda pattern: pc.fill_null(pc.count_substring_regex(part, pattern), 0).to_numpy(zero_copy_only=False) / chars
-        dense = [again / n, distinct / np.sqrt(n) / 10, distinct / n, share(r"\p{Lu}"), share(r"[#*$%&|<>]"), share(r"[!?]"), chars / n / 10]
+        dense = [again / n, distinct / np.sqrt(n) / 10, distinct / n, share(r"\p{Lu}"), chars / n / 10]
         out.append(np.column_stack([np.sqrt(bins / n[:, None]), *dense]))
-    return np.concatenate(out) if out else np.empty((0, WORD_BINS + 7))
+    return np.concatenate(out) if out else np.empty((0, WORD_BINS + 5))
 
 
 def page_view(texts: pa.Array, *values: pa.Array) -> np.ndarray:
-    """Length and line layout, and ``values`` such as language and source in hashed bins."""
+    """Length, lines and punctuation, and ``values`` such as language and source in hashed bins."""
     number = lambda found: pc.fill_null(found, 0).to_numpy(zero_copy_only=False).astype(float)
     chars, size = number(pc.utf8_length(texts)), number(pc.binary_length(texts))
     lines = number(pc.count_substring(texts, "\n")) + 1
     columns = [np.log1p(chars) / 10, np.log1p(lines), np.log1p(chars / lines) / 5, size / np.maximum(chars, 1), chars < 200]
+    signs = lambda pattern: number(pc.count_substring_regex(texts, pattern))
+    columns.append(signs(r"[.!?]\s*(?:\n|\z)") / lines)  # lines that end like a sentence
+    columns += [np.sqrt(signs(pattern) / np.maximum(chars, 1)) for pattern in (r"[.,;:]", r"[!?]", r"[|<>/]", r"[#*$%&]", r"\d")]
     for column in values:
         bins = word_hashes(column.cast(pa.string()))
         hashed = np.zeros((len(column), VALUE_BINS))
@@ -65,7 +71,7 @@ def page_view(texts: pa.Array, *values: pa.Array) -> np.ndarray:
     return np.column_stack(columns)
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 10.0) -> np.ndarray:
     """Weights, the constant last, of a penalised logistic regression (Newton steps)."""
     x = np.column_stack([features, np.ones(len(features))])
     weights, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
@@ -81,48 +87,98 @@ def log_odds(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.clip(features @ weights[:-1] + weights[-1], -15, 15)
 
 
-def co_train(views: Sequence[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+Handed = tuple[Sequence[np.ndarray], np.ndarray]  # both views of some documents, and their labels
+
+
+class Scale(NamedTuple):
+    """Brings the features of a view to a common range, and odd values to its ends."""
+
+    mean: np.ndarray
+    spread: np.ndarray
+
+    @classmethod
+    def of(cls, features: np.ndarray) -> Scale:
+        return cls(features.mean(axis=0), np.maximum(features.std(axis=0), 0.05))
+
+    def __call__(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features - self.mean) / self.spread, -3, 3)
+
+
+def co_train(views: Sequence[np.ndarray], labels: np.ndarray, surest: Callable[[list[np.ndarray]], list[Handed]], rounds: int = ROUNDS):
     """Weights of the classifier of each of two views, and of their combination.
 
-    ``labels`` is 1, 0 or -1 (unknown). A third of the labelled rows only serves to
-    calibrate and combine the two.
+    ``surest`` finds the documents that each of the given classifiers is surest of. A
+    third of the labelled rows of either kind only serves to calibrate and combine the two.
     """
-    known = np.flatnonzero(labels >= 0)
-    held, taught = known[::3], np.setdiff1d(known, known[::3])
-    pool = np.flatnonzero(labels < 0)
-    own = [labels.copy(), labels.copy()]
-    most = int(PER_ROUND * len(pool))
-    for _ in range(ROUNDS):
-        models = []
-        for view, seen in zip(views, own):
-            rows = np.union1d(taught, pool[seen[pool] >= 0])
-            models.append(fit_logistic(view[rows], seen[rows]))
-        for view, model, other in zip(views, models, reversed(own)):
-            open_rows = pool[other[pool] < 0]
-            odds = log_odds(view[open_rows], model)
-            surest = np.argsort(-np.abs(odds), kind="stable")[:most]
-            surest = surest[np.abs(odds[surest]) >= np.log(CONFIDENT / (1 - CONFIDENT))]
-            other[open_rows[surest]] = odds[surest] > 0
+    held = np.zeros(len(labels), bool)
+    for kind in (0, 1):
+        held[np.flatnonzero(labels == kind)[::3]] = True
+    seen = [[(view[~held], labels[~held])] for view in views]
+    fit = lambda: [fit_logistic(*map(np.concatenate, zip(*rows))) for rows in seen]
+    models = fit()
+    for _ in range(rounds):
+        for giver, (found, given) in enumerate(surest(models)):
+            taker = 1 - giver
+            seen[taker].append((found[taker], given))
+        models = fit()
     votes = np.column_stack([log_odds(view[held], model) for view, model in zip(views, models)])
-    return models, fit_logistic(votes, labels[held])
-
-
-def quality_scores(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = ("lang", "source")) -> DataFrame:
+    return models, fit_logistic(votes, labels[held], 1.0)
+
+
+def _matrix(values: pa.Array) -> np.ndarray:
+    """A list column, all of one length, as rows of a matrix."""
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1).astype(float)
+
+
+def _surest(pool: DataFrame, scales: Sequence[Scale], good: float) -> Callable[[list[np.ndarray]], list[Handed]]:
+    """The search of ``co_train`` in ``pool`` (``doc_id``, ``words``, ``page``), a table of any
+    size, when a share of ``good`` documents is expected in it."""
+    kinds = {1: max(1, round(PER_ROUND * good)), 0: max(1, PER_ROUND - round(PER_ROUND * good))}
+    drawn: list[set] = [set(), set()]
+
+    def search(models: list[np.ndarray]) -> list[Handed]:
+        @F.arrow_udf("words_odds double, page_odds double")
+        def votes(*views: pa.Array) -> pa.Array:
+            odds = [pa.array(log_odds(scale(_matrix(view)), model)) for view, scale, model in zip(views, scales, models)]
+            return pa.StructArray.from_arrays(odds, ["words_odds", "page_odds"])
+
+        odds = materialize(pool.select("doc_id", votes("words", "page").alias("v")).select("doc_id", "v.*"), "quality_votes")
+        bounds = [(1 - good) * SUREST, 1 - good * SUREST]
+        limits = odds.agg(*[F.percentile_approx(c, bounds).alias(c) for c in odds.columns[1:]]).first()
+        chosen: list[dict] = []
+        for column, before in zip(odds.columns[1:], drawn):
+            poor, well = limits[column] or (0.0, 0.0)
+            own = {}
+            for label, sure in ((0, F.col(column) <= poor), (1, F.col(column) >= well)):
+                draw = odds.where(sure).orderBy(F.xxhash64("doc_id", F.lit(column)), "doc_id").limit(kinds[label] + len(before))
+                new = [row.doc_id for row in draw.select("doc_id").collect() if row.doc_id not in before and row.doc_id not in own]
+                own.update(dict.fromkeys(new[: kinds[label]], label))
+            before.update(own)
+            chosen.append(own)
+        ids = pool.sparkSession.createDataFrame([(i,) for i in {**chosen[0], **chosen[1]}], pool.select("doc_id").schema)
+        rows = pool.join(F.broadcast(ids), "doc_id").toPandas().drop_duplicates("doc_id").sort_values("doc_id")
+        handed = []
+        for labels in chosen:
+            own = rows[rows["doc_id"].isin(list(labels))]
+            views = [scale(np.array(own[v].tolist(), float).reshape(-1, len(scale.mean))) for v, scale in zip(("words", "page"), scales)]
+            handed.append((views, own["doc_id"].map(labels).to_numpy(float)))
+        return handed
+
+    return search
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = ("lang", "source"), rounds: int = ROUNDS) -> DataFrame:
     """``docs`` with ``quality_score``, the probability of good quality.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1; null rows are ignored). The
-    classifiers are fitted on at most ``LABELLED_ROWS`` labelled and
-    ``UNLABELLED_ROWS`` other documents, chosen by a hash of ``doc_id``. Null texts
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1; null rows are ignored). At most
+    ``LABELLED_ROWS`` labelled documents are learned from, chosen by a hash of ``doc_id``;
+    the classifiers search all others for documents to hand to each other. Null texts
     count as empty, null metadata as unknown; repeated rows get equal scores. With
     fewer than three labels of either kind nothing can be learned and every score
     is 1. A column named ``quality_score`` is replaced.
     """
     docs = docs.drop("quality_score")
-    order = F.xxhash64("doc_id", F.lit("sample"))
-    known = labels.where("doc_id is not null and quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    ids = docs.where("doc_id is not null").select("doc_id").join(known, "doc_id", "left")
-    chosen = ids.where("quality is not null").orderBy(order, "doc_id").limit(LABELLED_ROWS)
-    chosen = chosen.unionAll(ids.where("quality is null").orderBy(order, "doc_id").limit(UNLABELLED_ROWS)).distinct()
+    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("_quality"))
 
     @F.arrow_udf("struct<words: array<float>, page: array<float>>")
     def both_views(texts: pa.Array, *values: pa.Array) -> pa.Array:
@@ -130,16 +186,23 @@ def quality_scores(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] =
         return pa.StructArray.from_arrays(views, ["words", "page"])
 
     inputs = ["text", *metadata]
-    sample = docs.select("doc_id", *inputs).join(F.broadcast(chosen), "doc_id")
-    rows = sample.select("doc_id", "quality", both_views(*inputs).alias("v")).select("doc_id", "quality", "v.*").toPandas().sort_values("doc_id")
-    target = rows["quality"].fillna(-1).to_numpy(np.int64)
+    views = docs.where("doc_id is not null").select("doc_id", both_views(*inputs).alias("v")).select("doc_id", "v.*")
+    views = materialize(views.join(known, "doc_id", "left"), "quality_views")
+    order = F.xxhash64("doc_id", F.lit("sample"))
+    rows = views.where("_quality is not null").orderBy(order, "doc_id").limit(LABELLED_ROWS).toPandas()
+    rows = rows.drop_duplicates("doc_id")
+    target = rows["_quality"].to_numpy(float)
     if min((target == 0).sum(), (target == 1).sum()) < 3:
         return docs.withColumn("quality_score", F.lit(1.0))
-    models, combined = co_train([np.stack(rows[v]).astype(float) for v in ("words", "page")], target)
+    known_views = [np.stack(rows[v]).astype(float) for v in ("words", "page")]
+    scales = [Scale.of(view) for view in known_views]
+    surest = _surest(views.where("_quality is null").drop("_quality"), scales, target.mean())
+    models, combined = co_train([scale(view) for scale, view in zip(scales, known_views)], target, surest, rounds)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array, *values: pa.Array) -> pa.Array:
-        votes = [log_odds(view, model) for view, model in zip((word_view(texts), page_view(texts, *values)), models)]
-        return pa.array(1 / (1 + np.exp(-log_odds(np.column_stack(votes), combined))))
+        both = zip((word_view(texts), page_view(texts, *values)), scales, models)
+        votes = np.column_stack([log_odds(scale(view), model) for view, scale, model in both])
+        return pa.array(1 / (1 + np.exp(-log_odds(votes, combined))))
 
     return docs.withColumn("quality_score", score(*inputs))

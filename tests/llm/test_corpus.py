@@ -20,7 +20,7 @@ from encore.llm.html_text import extracted_text, main_text
 from encore.llm.license_scan import NOTICES, find_notices, license_notices
 from encore.llm.near_duplicates import near_duplicates, similarity_sketches
 from encore.llm.packing import closest_filling, cut_pieces, pack, sequence_plan
-from encore.llm.quality_classifier import quality_scores
+from encore.llm.quality_classifier import co_train, log_odds, quality_scores
 from encore.llm.quality_rules import quality_verdicts
 from encore.llm.sharding import block_counts, shuffle_into_shards
 from encore.llm.token_files import code_lengths, decode_documents, encode_documents, read_token_files, write_token_files
@@ -300,3 +300,34 @@ def test_quality_classifier_on_documents_without_labels(spark, docs, empty):
     assert {r.quality_score for r in quality_scores(docs, labels.limit(0)).collect()} == {1.0}
     assert quality_scores(empty, labels).count() == 0
     assert quality_scores(docs, labels).count() == docs.count()
+
+
+def test_classifiers_teach_each_other():
+    # Made-up views: three noisy columns each, of which the labels of a few rows say little.
+    rng = np.random.default_rng(4)
+    truth = rng.integers(0, 2, 4000)
+    views = [truth[:, None] * 1.2 + rng.normal(size=(4000, 3)) for _ in range(2)]
+    handed_over = []
+
+    def surest(models):
+        handed = []
+        for view, model in zip(views, models):
+            odds = log_odds(view[30:], model)
+            rows = np.concatenate([np.argsort(odds)[:800:4], np.argsort(-odds)[:800:4]]) + 30
+            handed.append(([v[rows] for v in views], np.repeat([0.0, 1.0], 200)))
+            handed_over.append((truth[rows] == handed[-1][1]).mean())
+        return handed
+
+    def right(rounds):
+        models, combined = co_train([v[:30] for v in views], truth[:30].astype(float), surest, rounds)
+        votes = np.column_stack([log_odds(v, m) for v, m in zip(views, models)])
+        return ((log_odds(votes, combined) > 0) == truth).mean()
+
+    assert right(3) > right(0) + 0.01 and min(handed_over) > 0.8
+
+
+def test_few_labels_reach_all_documents(spark):
+    table = _labelled(spark, lambda text, rng: " ".join(w for w in text.split()[:8] for _ in range(6))).repartition(3)
+    labels = table.where("doc_id < 60").select("doc_id", "quality")
+    scores = quality_scores(table.drop("quality"), labels).join(table.select("doc_id", "quality"), "doc_id").where("doc_id >= 60")
+    assert np.mean([(r.quality_score >= 0.5) == r.quality for r in scores.collect()]) > 0.95
