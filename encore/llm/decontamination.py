@@ -50,12 +50,12 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     A null or empty text has no words and no hits; an item without words is never
     found, and one without an id is found but not listed. Repeated rows are
-    searched one by one. Windows are looked up in broadcast sets of at most
+    searched one by one, and columns named like the new ones are replaced. Windows are looked up in broadcast sets of at most
     ``WINDOWS_AT_ONCE``; a larger benchmark is searched for set by set.
     """
     windows = benchmark_windows(items)
     sets = 1 + windows.count() // WINDOWS_AT_ONCE
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c not in ("text", "n_words", "spans", "items")]
     rows = docs.select(F.struct(*others, F.monotonically_increasing_id().alias("_row")).alias("_doc"), _words(F.col("text")).alias("_words"))
     each_word = rows.select("_doc", "_words", F.posexplode_outer("_words").alias("_at", "_word"))
     found = None

@@ -16,13 +16,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.arrays import text_slices, word_hashes
 from encore.session import materialize
 
-LABELLED_ROWS = 10_000  # labels learned from at most
+LABELLED_ROWS = 10_000  # of more labels, about so many are learned from
 ROUNDS = 3
 PER_ROUND = 300  # documents that a classifier hands over in a round
 SUREST = 0.5  # share of the documents taken for good, and for poor, that these are drawn from
@@ -125,6 +125,12 @@ def co_train(views: Sequence[np.ndarray], labels: np.ndarray, surest: Callable[[
     return models, fit_logistic(votes, labels[held], 1.0)
 
 
+def _drawn(share: float, *key) -> Column:
+    """Whether a document is in a draw of a ``share`` of all: by a hash, so that every task
+    picks its own and no more than the draw is ever passed on."""
+    return F.pmod(F.xxhash64("doc_id", *map(F.lit, key)), F.lit(1 << 40)) < F.lit(int(min(share, 1.0) * (1 << 40)))
+
+
 def _matrix(values: pa.Array) -> np.ndarray:
     """A list column, all of one length, as rows of a matrix."""
     return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1).astype(float)
@@ -132,7 +138,8 @@ def _matrix(values: pa.Array) -> np.ndarray:
 
 def _surest(pool: DataFrame, scales: Sequence[Scale], good: float) -> Callable[[list[np.ndarray]], list[Handed]]:
     """The search of ``co_train`` in ``pool`` (``doc_id``, ``words``, ``page``), a table of any
-    size, when a share of ``good`` documents is expected in it."""
+    size, when a share of ``good`` documents is expected in it. About ``PER_ROUND`` reach
+    the driver from each classifier."""
     kinds = {1: max(1, round(PER_ROUND * good)), 0: max(1, PER_ROUND - round(PER_ROUND * good))}
     drawn: list[set] = [set(), set()]
 
@@ -143,16 +150,18 @@ def _surest(pool: DataFrame, scales: Sequence[Scale], good: float) -> Callable[[
             return pa.StructArray.from_arrays(odds, ["words_odds", "page_odds"])
 
         odds = materialize(pool.select("doc_id", votes("words", "page").alias("v")).select("doc_id", "v.*"), "quality_votes")
-        bounds = [(1 - good) * SUREST, 1 - good * SUREST]
-        limits = odds.agg(*[F.percentile_approx(c, bounds).alias(c) for c in odds.columns[1:]]).first()
+        shares = {0: (1 - good) * SUREST, 1: good * SUREST}
+        edges = [F.percentile_approx(c, [shares[0], 1 - shares[1]]).alias(c) for c in odds.columns[1:]]
+        found = odds.agg(F.count("*").alias("n"), *edges).first()
         chosen: list[dict] = []
         for column, before in zip(odds.columns[1:], drawn):
-            poor, well = limits[column] or (0.0, 0.0)
+            poor, well = found[column] or (0.0, 0.0)
             own = {}
             for label, sure in ((0, F.col(column) <= poor), (1, F.col(column) >= well)):
-                draw = odds.where(sure).orderBy(F.xxhash64("doc_id", F.lit(column)), "doc_id").limit(kinds[label] + len(before))
-                new = [row.doc_id for row in draw.select("doc_id").collect() if row.doc_id not in before and row.doc_id not in own]
-                own.update(dict.fromkeys(new[: kinds[label]], label))
+                share = kinds[label] / max(1, shares[label] * found.n)
+                draw = odds.where(sure & _drawn(share, column, len(before))).select("doc_id").collect()
+                new = sorted({row.doc_id for row in draw} - before - own.keys())
+                own.update(dict.fromkeys(new, label))
             before.update(own)
             chosen.append(own)
         ids = pool.sparkSession.createDataFrame([(i,) for i in {**chosen[0], **chosen[1]}], pool.select("doc_id").schema)
@@ -170,9 +179,9 @@ def _surest(pool: DataFrame, scales: Sequence[Scale], good: float) -> Callable[[
 def quality_scores(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = ("lang", "source"), rounds: int = ROUNDS) -> DataFrame:
     """``docs`` with ``quality_score``, the probability of good quality.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1; null rows are ignored). At most
-    ``LABELLED_ROWS`` labelled documents are learned from, chosen by a hash of ``doc_id``;
-    the classifiers search all others for documents to hand to each other. Null texts
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1; null rows are ignored). About
+    ``LABELLED_ROWS`` labelled documents are learned from at most, chosen by a hash of
+    ``doc_id``; the classifiers search all others for documents to hand to each other. Null texts
     count as empty, null metadata as unknown; repeated rows get equal scores. With
     fewer than three labels of either kind nothing can be learned and every score
     is 1. A column named ``quality_score`` is replaced.
@@ -188,9 +197,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] =
     inputs = ["text", *metadata]
     views = docs.where("doc_id is not null").select("doc_id", both_views(*inputs).alias("v")).select("doc_id", "v.*")
     views = materialize(views.join(known, "doc_id", "left"), "quality_views")
-    order = F.xxhash64("doc_id", F.lit("sample"))
-    rows = views.where("_quality is not null").orderBy(order, "doc_id").limit(LABELLED_ROWS).toPandas()
-    rows = rows.drop_duplicates("doc_id")
+    labelled = views.where("_quality is not null")
+    sample = labelled.where(_drawn(LABELLED_ROWS / max(1, labelled.count()), "sample"))
+    rows = sample.withColumn("_order", F.xxhash64("doc_id")).toPandas().drop_duplicates("doc_id").sort_values(["_order", "doc_id"])
     target = rows["_quality"].to_numpy(float)
     if min((target == 0).sum(), (target == 1).sum()) < 3:
         return docs.withColumn("quality_score", F.lit(1.0))

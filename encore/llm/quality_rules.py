@@ -119,12 +119,12 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     replaced; others pass through.
     """
     docs = docs.drop("quality")
-    limits = materialize(adaptive_limits(docs), "limits").select(F.struct("lang", "source").alias("_of"), "limits")
+    limits = materialize(adaptive_limits(docs), "limits").select(F.struct("lang", "source").alias("_of"), F.col("limits").alias("_limits"))
     rows = measured(docs).join(limits, F.struct("lang", "source").eqNullSafe(F.col("_of")), "left")
     m = F.col("_measures")
     failed = (m["n_words"] < LEAST_WORDS) | (100 * m["n_repeat_words"] > MOST_REPEATED_PERCENT * m["n_words"])
     within = F.lit(True)
     for name, rate in _rates().items():
-        within &= rate.between(F.col("limits")[f"least_{name}"], F.col("limits")[f"most_{name}"])
+        within &= rate.between(F.col("_limits")[f"least_{name}"], F.col("_limits")[f"most_{name}"])
     verdict = F.struct("_measures.*", failed.alias("base_failed"), (~failed & F.coalesce(within, F.lit(False))).alias("kept"))
     return rows.select(*docs.columns, verdict.alias("quality"))

@@ -25,18 +25,27 @@ TARGET_ROWS = 8_192
 _LARGE = 900_000_000
 
 
+def _large_draw(rng: np.random.Generator, good: int, bad: int, taken: int) -> int:
+    """One hypergeometric draw from a population of any size: the chances around the
+    likeliest count follow from each other, and beyond 40 deviations there are none."""
+    share = good / (good + bad)
+    reach = 40 + 40 * int(np.sqrt(taken * share * (1 - share)) + 1)
+    likeliest = int(taken * share)
+    counts = np.arange(max(0, taken - bad, likeliest - reach), min(good, taken, likeliest + reach) + 1, dtype=float)
+    now, then = counts[:-1], counts[1:]
+    steps = np.log(good - now) + np.log(taken - now) - np.log(then) - np.log(bad - taken + then)
+    chances = np.concatenate([[0.0], np.cumsum(steps)])
+    total = np.cumsum(np.exp(chances - chances.max()))
+    return int(counts[np.searchsorted(total, rng.random() * total[-1], side="right")])
+
+
 def _drawn(rng: np.random.Generator, good: np.ndarray, bad: np.ndarray, taken: np.ndarray) -> np.ndarray:
-    """Hypergeometric draws; beyond the generator's range, where the deviation is far
-    above one row, from the normal distribution with the same moments."""
-    total = good + bad
-    large = total >= _LARGE
-    small = rng.hypergeometric(np.where(large, 0, good), np.where(large, 0, bad), np.where(large, 0, taken))
-    if not large.any():
-        return small
-    n = np.maximum(total, 2).astype(float)
-    deviation = np.sqrt(taken * (good / n) * (bad / n) * ((n - taken) / (n - 1)))
-    rounded = np.rint(taken * (good / n) + deviation * rng.standard_normal(len(n))).astype(np.int64)
-    return np.where(large, np.clip(rounded, np.maximum(0, taken - bad), np.minimum(good, taken)), small)
+    """Hypergeometric draws; numpy's own go up to populations of a billion."""
+    large = good + bad >= _LARGE
+    drawn = rng.hypergeometric(np.where(large, 0, good), np.where(large, 0, bad), np.where(large, 0, taken))
+    for i in np.flatnonzero(large):
+        drawn[i] = _large_draw(rng, int(good[i]), int(bad[i]), int(taken[i]))
+    return drawn
 
 
 def spread(rng: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
@@ -103,7 +112,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     first_block = dict(zip([file._file for file in files], np.cumsum([0, *blocks])[:-1].tolist()))
     sizes = np.array([min(SOURCE_ROWS, file.n - at) for file in files for at in range(0, file.n, SOURCE_ROWS)], np.int64)
 
-    @F.arrow_udf("target int, turn long")
+    @F.arrow_udf("_target int, _turn long, _start long")
     def deal(file: pa.Array, at: pa.Array) -> pa.Array:
         at = at.to_numpy().astype(np.int64)
         block = np.array([first_block[f] for f in file.to_pylist()], np.int64) + at // SOURCE_ROWS
@@ -114,13 +123,13 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
             turns = rng.integers(0, np.iinfo(np.int64).max, len(dealt))
             own = block == b
             target[own], turn[own] = dealt[at[own] % SOURCE_ROWS], turns[at[own] % SOURCE_ROWS]
-        return pa.StructArray.from_arrays([pa.array(target), pa.array(turn)], ["target", "turn"])
+        columns = [pa.array(target), pa.array(turn), pa.array(before[target])]
+        return pa.StructArray.from_arrays(columns, ["_target", "_turn", "_start"])
 
     dealt = rows.withColumn("_to", deal("_file", "_at")).select(*docs.columns, "_file", "_at", "_to.*")
-    place = F.row_number().over(Window.partitionBy("target").orderBy("turn", "_file", "_at")) - 1
-    starts = F.element_at(F.lit(before.tolist()).cast("array<long>"), F.col("target") + 1)
+    place = F.row_number().over(Window.partitionBy("_target").orderBy("_turn", "_file", "_at")) - 1
     return dealt.select(
         *docs.columns,
-        (F.col("target") / parts).cast("int").alias("shard"),
-        ((starts if total else F.lit(0)) + place).cast("long").alias("slot"),
+        (F.col("_target") / parts).cast("int").alias("shard"),
+        (F.col("_start") + place).cast("long").alias("slot"),
     )

@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from encore.llm.near_duplicates import near_duplicates, similarity_sketches
 from encore.llm.packing import closest_filling, cut_pieces, pack, sequence_plan
 from encore.llm.quality_classifier import co_train, log_odds, quality_scores
 from encore.llm.quality_rules import quality_verdicts
-from encore.llm.sharding import block_counts, shuffle_into_shards
+from encore.llm.sharding import _large_draw, block_counts, shuffle_into_shards
 from encore.llm.token_files import code_lengths, decode_documents, encode_documents, read_token_files, write_token_files
 from encore.llm.tokens import stored_tokens
 from encore.llm.toxicity import toxicity_scores
@@ -74,6 +75,39 @@ def test_communication_matrix_fills_every_target():
     assert matrix.min() >= 0 and (matrix.sum(axis=0) == room).all() and (matrix.sum(axis=1) == sizes).all()
 
 
+def test_draws_from_large_populations():
+    rng = np.random.default_rng(2)
+    for good, bad, taken in ((8192, 950_000_000, 65_536), (5 * 10**11, 10**12, 10**6), (10**12, 3, 10**12), (0, 10**10, 5)):
+        draws = np.array([_large_draw(rng, good, bad, taken) for _ in range(4000)])
+        share = good / (good + bad)
+        mean, deviation = taken * share, np.sqrt(taken * share * (1 - share) * (good + bad - taken) / (good + bad))
+        assert abs(draws.mean() - mean) <= 5 * deviation / np.sqrt(4000) + 1e-6 and draws.max() <= min(good, taken)
+        assert abs(draws.std() - deviation) <= 0.06 * deviation + 1e-5
+    small = np.array([_large_draw(rng, 5, 7, 6) for _ in range(20_000)])
+    chances = np.array([comb(5, k) * comb(7, 6 - k) / comb(12, 6) for k in range(6)])
+    assert np.abs(np.bincount(small, minlength=6) / 20_000 - chances).max() < 0.02
+
+
+def test_all_places_are_equally_likely(spark):
+    table = spark.range(12).repartition(3)
+    places = np.zeros((12, 12))
+    for seed in range(60):
+        for row in shuffle_into_shards(table.withColumnRenamed("id", "doc_id"), 3, seed).collect():
+            places[row.doc_id, row.shard * 4 + row.slot] += 1
+    assert ((places - 5) ** 2 / 5).sum() < 190  # chi-square with 121 degrees of freedom: 1 in 15,000
+
+
+def test_columns_named_like_the_operators_own(spark):
+    names = ["target", "turn", "limits", "n_words", "spans", "items", "start", "_quality"]
+    table = spark.createDataFrame([(1, "some words here", "en", "s", *names)], "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    items = spark.createDataFrame([(7, "words here")], "item_id long, text string")
+    assert shuffle_into_shards(table, 2).first()["turn"] == "turn"
+    assert quality_verdicts(table).first()["limits"] == "limits"
+    hit = benchmark_hits(table, items).first()
+    assert hit["target"] == "target" and hit["n_words"] == 3 and hit["items"] == ["7"]
+    assert benchmark_hits(table, items).columns.count("spans") == 1
+
+
 def test_closest_filling_equals_trying_all_multisets():
     rng = random.Random(1)
     for _ in range(200):
