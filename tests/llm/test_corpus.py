@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
+from encore.llm import near_duplicates as near
 from encore.llm.components import connected_components
 from encore.llm.decontamination import benchmark_hits, words_in_spans
 from encore.llm.html_text import extracted_text, main_text
@@ -175,24 +176,59 @@ def _shingles(text, size):
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-@pytest.mark.parametrize("size", [4, 5])
-def test_near_duplicates_equal_comparing_all_pairs(docs, rows, empty, size):
-    sets = {}
-    for row in rows:
-        if row[0] is not None:
-            sets[row[0]] = _shingles(row[1], size)
+def _components(sets):
+    """The smallest id that each set reaches over similar ones, by comparing all pairs."""
     root = {i: i for i in sets}
     for a in sets:
         for b in sets:
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((root[a], root[b]))
                 root = {i: low if r == high else r for i, r in root.items()}
+    return root
+
+
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicates_equal_comparing_all_pairs(docs, rows, empty, size):
+    sets = {row[0]: _shingles(row[1], size) for row in rows if row[0] is not None}
+    root = _components(sets)
     for row in near_duplicates(docs, size).collect():
         assert row.component_id == root.get(row.doc_id) and row.kept == (row.component_id == row.doc_id or row.doc_id is None)
         assert row.doc_id is None or row.n_shingles == len(sets[row.doc_id])
     assert near_duplicates(empty).count() == 0
 
 
+def test_documents_that_share_a_bucket_without_being_alike(spark, monkeypatch):
+    """Copies drift away from their origin, so that links lead through documents far from
+    the head of a bucket; blocks of three make every bucket span several."""
+    monkeypatch.setattr(near, "BLOCK_ROWS", 3)
+    rng = random.Random(8)
+    rows = []
+    for _ in range(4):
+        words = _words(rng, 120).split()
+        for _ in range(40):
+            rows.append((len(rows), " ".join(words)))
+            if rng.random() < 0.7:
+                at = rng.randrange(115)
+                words[at : at + 4] = _words(rng, 4).split()
+    rng.shuffle(rows)
+    root = _components({i: _shingles(text, 5) for i, text in rows})
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == root
+
+
+def test_common_passages_cause_little_work(spark):
+    """Documents with half their words in common are hardly ever compared."""
+    rng = random.Random(9)
+    common = _words(rng, 100)
+    rows = [(i, f"{common} {_words(rng, 100)}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    sketched = docs.select("doc_id", near._described(5)("text").alias("d"))
+    buckets = sketched.select("doc_id", F.explode("d.bands").alias("band")).groupBy("band").count()
+    compared = buckets.select(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0]
+    assert compared < 10 * len(rows)
+    assert near_duplicates(docs).where("kept").count() == len(rows)
+
+
 def test_sketches_are_full_and_estimate_similarity():
     rng = np.random.default_rng(5)
     common, rest = rng.integers(0, 2**63, 800, dtype=np.uint64), rng.integers(0, 2**63, 200, dtype=np.uint64)
