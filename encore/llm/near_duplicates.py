@@ -249,7 +249,9 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     named = sketched.where("doc_id is not null and set_key is not null")
     classes = named.groupBy("set_key").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     classes = materialize(classes.select("set_key", "first.*"), "classes")
-    buckets = classes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")).repartition("band")
+    buckets = classes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
+    # With the same filter on both sides of the join below, they share one shuffle.
+    buckets = buckets.where("node is not null and band is not null").repartition("band")
     heads = buckets.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head != last")
     buckets = materialize(buckets.join(heads.drop("last"), "band").where("node != head"), "buckets")
     nodes = buckets.select("node").unionAll(buckets.select("head")).distinct()
