@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.genre_scorer import lexical_label
-from encore.operators import enrich
+from encore.operators import enrich, releases, upkeep
 from encore.operators.genre_vectors import label_genres_by_tags
 from encore.plans.context import Context
+from encore.session import materialize
 
 
 def tag_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listened artist with the ';'-joined tags of its latest usable tag lookup."""
-    return Context(spark, data_dir).artist_tags
+    """Each listened artist with the ';'-joined tags of its latest usable tag lookup, stored as a table."""
+    return materialize(Context(spark, data_dir).artist_tags, "artist_tags")
 
 
 def first_genre_of_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +29,8 @@ def distinct_first_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist with the genre label predicted for its main genre."""
-    return Context(spark, data_dir).classified
+    """Each artist with the genre label predicted for its main genre, stored as a table."""
+    return materialize(Context(spark, data_dir).classified, "artist_genres")
 
 
 def genre_labels_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +48,8 @@ def build_genre_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track metadata of heard songs from their latest usable lookup."""
-    return Context(spark, data_dir).tracks
+    """Track metadata of heard songs from their latest usable lookup, stored as a table."""
+    return materialize(Context(spark, data_dir).tracks, "track_metadata")
 
 
 def resolve_song_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +67,18 @@ def enrichment_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     return enrich.enrichment_failures(ctx.table("track_responses"), ctx.table("tag_responses"),
                                       ctx.table("album_responses"), ctx.table("album_track_responses"))
+
+
+def song_versions(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """Songs that the catalog holds under several track ids, such as single and remaster:
+    so that a heard song isn't offered as a discovery."""
+    ctx = Context(spark, data_dir, warehouse=warehouse)
+    return upkeep.song_versions(ctx.songs, ctx.listener_songs)
+
+
+def lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web lookups still to make for songs, artists and new albums, with the plays
+    that wait for each, to ask for the most played first and for nothing twice."""
+    ctx = Context(spark, data_dir)
+    return upkeep.lookup_backlog(ctx.heard, ctx.tracks, releases.release_week_assignment(ctx.album_rows), ctx.listener_songs,
+                                 ctx.table("track_responses"), ctx.table("tag_responses"), ctx.table("album_track_responses"))

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from encore.operators import history
 from encore.plans.context import Context
 from encore.schemas import HEARD_SONGS
-from encore.session import run_folder
+from encore.session import materialize, run_folder
 from encore.sources.csv_io import read_csv, write_csv
 
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean plays of the export rows in ``data_dir``."""
-    return Context(spark, data_dir).clean
+    """Clean plays of the export rows in ``data_dir``, stored as a table."""
+    return materialize(Context(spark, data_dir).clean, "clean_plays")
 
 
 def play_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The play fact table: time, song, listener and skip flag of every clean play, repeats kept."""
-    return Context(spark, data_dir).plays
+    """The stored play fact table: time, song, listener and skip flag of every clean play, repeats kept."""
+    return materialize(Context(spark, data_dir).plays, "plays")
 
 
 def heard_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +28,8 @@ def heard_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct artist names of heard songs: the names tag lookups are made for."""
-    return Context(spark, data_dir).artist_list
+    """The stored list of distinct artist names of heard songs: the names tag lookups are made for."""
+    return materialize(Context(spark, data_dir).artist_list, "artist_list")
 
 
 def artist_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
