@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.columns import sample_key, strip_space
 from encore.operators.features import affinity_from_counts
+from encore.operators.medians import exact_medians
 from encore.operators.recommend import (CHOSEN_DAYPART_WEIGHT, DISCOVERY_LIMIT, FAMILIAR_SONGS, FRESH_SONGS,
                                         MAX_SKIP_RATIO, OTHER_DAYPART_WEIGHT, PER_ARTIST, PLAYLIST_SONGS,
                                         POOL_SIZE, TIMES_OF_DAY)
@@ -98,11 +99,10 @@ def recommend_for_groups(requests: DataFrame, counts: DataFrame, songs: DataFram
     member_aff = members.join(affinity.withColumnRenamed("listener", "member"), "member")
     cand_member = (cand.select("set_id", "song_id", "artist_id").join(members, "set_id")
                    .join(member_aff, ["set_id", "member", "artist_id"], "left"))
-    medians = cand_member.groupBy("set_id", "member").agg(
-        F.coalesce(F.median("affinity"), F.lit(0.0)).alias("med"))
-    filled = (cand_member.join(medians, ["set_id", "member"])
+    medians = exact_medians(cand_member, ["set_id", "member"], "affinity")
+    filled = (cand_member.join(medians, ["set_id", "member"], "left")
               .groupBy("set_id", "song_id")
-              .agg(F.sum(F.coalesce(F.col("affinity"), F.col("med"))).alias("aff_sum")))
+              .agg(F.sum(F.coalesce("affinity", "median", F.lit(0.0))).alias("aff_sum")))
     mean_pop = cand.groupBy("set_id").agg(F.avg("popularity").alias("mean_pop"))
     cand = (cand.drop("genre").join(filled, ["set_id", "song_id"]).join(mean_pop, "set_id")
             .join(valid.select("set_id", "request_id", "tod", "underground", "discovery", "seed"), "set_id")

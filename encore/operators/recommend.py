@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.columns import sample_key
+from encore.operators.medians import exact_medians
 from encore.schemas import FEATURE_COLUMNS
 
 SCORE_COLUMNS = ["score_1", "score_2", "score_3"]
@@ -50,10 +51,14 @@ def filter_candidates(features: DataFrame, genre: str | None = DEFAULT_GENRE,
 def score_medians(candidates: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """One row: the median of each score column over its non-NULL values
     (exact, or within 1/accuracy rank error); 0 for an all-NULL column."""
-    def med(c: str):
-        m = F.percentile_approx(c, 0.5, accuracy) if approximate else F.median(c)
-        return F.coalesce(m.cast("double"), F.lit(0.0)).alias(c.replace("score", "median"))
-    return candidates.agg(*[med(c) for c in SCORE_COLUMNS])
+    if approximate:
+        found = {c: F.percentile_approx(c, 0.5, accuracy) for c in SCORE_COLUMNS}
+    else:
+        scores = [F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in SCORE_COLUMNS]
+        candidates = exact_medians(candidates.select(F.inline(F.array(*scores))), ["name"], "value")
+        found = {c: F.max(F.when(F.col("name") == c, F.col("median"))) for c in SCORE_COLUMNS}
+    return candidates.agg(*[F.coalesce(m.cast("double"), F.lit(0.0)).alias(c.replace("score", "median"))
+                            for c, m in found.items()])
 
 
 def fill_scores(candidates: DataFrame, approximate: bool = False) -> DataFrame:
