@@ -43,8 +43,11 @@ def genre_labels_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_genre_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artists dimension: one row per normalised name with id and genre id."""
-    return Context(spark, data_dir).artists
+    """The artists dimension: one row per normalised name with id and genre id. The
+    genres that it refers to are stored beside it."""
+    ctx = Context(spark, data_dir)
+    materialize(ctx.genre_labels, "genres")
+    return ctx.artists
 
 
 def enrich_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
